@@ -10,9 +10,17 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hrlake.operators import approx, bases, quality, reports
-from hrlake.sources.landing import read_landing
+from hrlake.operators import approx, bases, quality, reports, stamp, uploads
+from hrlake.plans import jobs
+from hrlake.plans.warehouse import Warehouse
+from hrlake.runtime import fresh_folder
+from hrlake.schemas import LANDING_FIELDS, LANDING_OBJECTS, landing_schema, required_check
+from hrlake.sources import avro
+from hrlake.sources.csv_files import read_header_csv, read_inferred_csv, read_typed_csv, write_header_csv
+from hrlake.sources.landing import read_landing, read_upload_records
+from hrlake.sources.upload_files import upload_folder, write_upload_files
 
 
 def _hires(spark, folder):
@@ -157,3 +165,129 @@ def approx_distinct_hires_per_department(spark: SparkSession, folder: str) -> Da
 
 def approx_median_hire_time_per_department(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_median_hire_time_per_department(_hires(spark, folder))
+
+
+# Upload records -------------------------------------------------------------
+
+
+def _records(spark, folder):
+    return read_upload_records(spark, folder)
+
+
+def upload_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_validation(_records(spark, folder))
+
+
+def upload_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_verdicts(_records(spark, folder))
+
+
+def upload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.upload_changes(_records(spark, folder))
+
+
+def late_upload_records(spark: SparkSession, folder: str) -> DataFrame:
+    return uploads.late_upload_records(_records(spark, folder))
+
+
+def upload_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every uploaded file into a folder per upload and describe each file."""
+    records = _records(spark, folder)
+    write_upload_files(records, fresh_folder(spark, "upload-files"))
+    return uploads.upload_file_manifest(records)
+
+
+def _upload_files(spark, folder, upload_ids):
+    records = _records(spark, folder).where(F.col("upload_id").isin(list(upload_ids)))
+    return write_upload_files(records, fresh_folder(spark, "upload-files"))
+
+
+def csv_typed_scan(spark: SparkSession, folder: str, upload_id: int = 13) -> DataFrame:
+    """Typed rows of one departments upload, read from its rebuilt CSV files."""
+    root = _upload_files(spark, folder, [upload_id])
+    rows = read_typed_csv(spark, upload_folder(root, upload_id), landing_schema("departments"))
+    return required_check(rows, LANDING_FIELDS["departments"], "departments")
+
+
+def _latest_uploads(records: DataFrame) -> dict[str, int]:
+    # One row per object: the bounded list of uploads to load.
+    return {r["object"]: r["upload_id"] for r in records.groupBy("object").agg(F.max("upload_id").alias("upload_id")).collect()}
+
+
+def load_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each object's latest upload into a fresh warehouse; report each outcome."""
+    chosen = _latest_uploads(_records(spark, folder))
+    root = _upload_files(spark, folder, chosen.values())
+    wh = Warehouse.fresh(spark)
+    outcomes = jobs.load_all(wh, {obj: upload_folder(root, chosen[obj]) for obj in LANDING_OBJECTS if obj in chosen})
+    return spark.createDataFrame(
+        [(o.object, chosen[o.object], o.loaded, o.row_count) for o in outcomes],
+        "object string, upload_id bigint, loaded boolean, row_count bigint",
+    )
+
+
+def load_hired_employees_upload(spark: SparkSession, folder: str, upload_id: int = 34) -> DataFrame:
+    """Load one hired_employees upload into the landing table and return its rows;
+    raise if any record does not fit."""
+    root = _upload_files(spark, folder, [upload_id])
+    wh = Warehouse.fresh(spark)
+    outcome = jobs.load_upload(wh, "hired_employees", upload_folder(root, upload_id))
+    if not outcome.loaded:
+        raise RuntimeError(f"upload {upload_id} did not load: {outcome.error}")
+    return wh.landing("hired_employees")
+
+
+# Files and snapshots ---------------------------------------------------------
+
+
+def csv_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export hired_employees as header CSV files and read them back typed."""
+    path = write_header_csv(_hires(spark, folder), fresh_folder(spark, "csv-export"))
+    return read_header_csv(spark, path, landing_schema("hired_employees"))
+
+
+def csv_infer_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Export hired_employees as header CSV and read it back with inferred types,
+    picking the input by key."""
+    path = write_header_csv(_hires(spark, folder), fresh_folder(spark, "csv-export"))
+    return read_inferred_csv(spark, {"hired_employees": path}, input_key="hired_employees", single_input=False)
+
+
+def run_timestamp_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """The jobs table with the run's start second in `__exec_ts__`."""
+    return stamp.add_run_timestamp(_jobs(spark, folder), stamp.run_started_at())
+
+
+def avro_snapshot_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write departments and an empty table of its schema to dated Avro snapshots
+    and read both back, checking the non-null id."""
+    root = fresh_folder(spark, "snapshots")
+    day = avro.today_utc()
+    fields = LANDING_FIELDS["departments"]
+    empty = spark.createDataFrame([], landing_schema("departments"))
+    back = []
+    for name, df in (("departments", _departments(spark, folder)), ("departments_empty", empty)):
+        snap = avro.snapshot_name(name, day)
+        avro.write_snapshot(df, root, snap)
+        back.append(required_check(avro.read_snapshot(spark, root, snap), fields, "departments"))
+    return back[0].unionByName(back[1])
+
+
+def backup_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Back up the three landing tables to dated Avro snapshots; describe each."""
+    tables = {obj: read_landing(spark, folder, obj) for obj in LANDING_OBJECTS}
+    outcomes = jobs.backup_tables(tables, fresh_folder(spark, "snapshots"))
+    return spark.createDataFrame(
+        [(o.table_name, o.snapshot, o.row_count, o.column_count) for o in outcomes],
+        "table_name string, snapshot string, row_count bigint, column_count bigint",
+    )
+
+
+def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the reports tagged 'rdz' as clustered tables of a fresh report database."""
+    tables = {obj: read_landing(spark, folder, obj) for obj in LANDING_OBJECTS}
+    outcomes = jobs.build_reports(Warehouse.fresh(spark), "rdz", tables=tables)
+    return spark.createDataFrame(
+        [(o.report, o.row_count, o.cluster_columns) for o in outcomes],
+        "report string, row_count bigint, cluster_columns string",
+    )
