@@ -29,10 +29,13 @@ def hire_time(text: Column | str) -> Column:
     """
     text = _as_col(text)
     parsed = F.to_timestamp_ntz(text, F.lit(HIRE_TIME_PATTERN))
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("malformed hire datetime: "), text)),
-    ).otherwise(parsed)
+    # coalesce evaluates the parse once; the error branch runs only for NULLs.
+    return F.coalesce(
+        parsed,
+        F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("malformed hire datetime: "), text))).cast(
+            "timestamp_ntz"
+        ),
+    )
 
 
 def try_hire_time(text: Column | str) -> Column:
