@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # Datetime pattern of hire times; single-letter fields also accept unpadded values.
 HIRE_TIME_PATTERN = "yyyy-M-d'T'H:m:s'Z'"
 
-# The same shape as a regular expression, for the tolerant check.
-HIRE_TIME_REGEX = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z$"
-
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -38,15 +35,21 @@ def hire_time(text: Column | str) -> Column:
     )
 
 
+def is_valid_hire_time(text: Column | str) -> Column:
+    """True when non-NULL text is a real hire time in the hire-time pattern
+    (2021-02-30 or hour 24 are not); never raises. One parse per row.
+
+    Validity does not depend on the session zone: a local time in a
+    daylight-saving gap is shifted by the parser, not rejected.
+    """
+    return F.try_to_timestamp(_as_col(text), F.lit(HIRE_TIME_PATTERN)).isNotNull()
+
+
 def try_hire_time(text: Column | str) -> Column:
     """Parse hire-time text, giving NULL for NULL, malformed or impossible
-    values (such as 2021-02-30 or hour 24). Never raises."""
+    values. Never raises."""
     text = _as_col(text)
-    parts = [F.regexp_extract(text, HIRE_TIME_REGEX, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        text.rlike(HIRE_TIME_REGEX),
-        F.try_make_timestamp_ntz(*parts),
-    )
+    return F.when(is_valid_hire_time(text), F.to_timestamp_ntz(text, F.lit(HIRE_TIME_PATTERN)))
 
 
 def hire_year(ts: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hrlake.functions.hire_time import hire_time, try_hire_time
+from hrlake.functions.hire_time import hire_time, is_valid_hire_time
 from hrlake.functions.text import normal_form
 
 HIRE_COLUMNS = ["id", "name", "datetime", "department_id", "job_id"]
@@ -99,7 +99,7 @@ def hire_datetime_check(hires: DataFrame) -> DataFrame:
     Uses the tolerant parse, so bad text is reported instead of failing the job.
     """
     problem = F.when(F.col("datetime").isNull(), F.lit("missing")).when(
-        try_hire_time("datetime").isNull(), F.lit("malformed")
+        ~is_valid_hire_time("datetime"), F.lit("malformed")
     )
     return hires.select("id", "datetime", problem.alias("problem")).where(F.col("problem").isNotNull())
 

@@ -240,3 +240,14 @@ def test_inferred_scan_picks_input_by_key(spark, tmp_path):
         read_inferred_csv(spark, {"a": path}, input_key=None, single_input=False)
     with pytest.raises(TypeError):
         read_inferred_csv(spark, path, input_key="a")
+
+
+def test_datetime_check_flags_bad_text_without_failing(spark):
+    rows = [(1, None), (2, ""), (3, "2021-02-30T00:00:00Z"), (4, "2021-01-01T24:00:00Z"), (5, "soon"), (6, "2021-01-01T00:00:00Z"), (7, "2024-02-29T12:00:00Z")]
+    df = spark.createDataFrame([(i, "n", d, 1, 1) for i, d in rows], landing_schema("hired_employees"))
+    from hrlake.operators import quality
+
+    assert sorted(rows_of(quality.hire_datetime_check(df))) == [
+        (1, None, "missing"), (2, "", "malformed"), (3, "2021-02-30T00:00:00Z", "malformed"),
+        (4, "2021-01-01T24:00:00Z", "malformed"), (5, "soon", "malformed"),
+    ]
