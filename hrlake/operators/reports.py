@@ -116,18 +116,23 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
 
     Reproduces the stored report: `mean_hires` is the dept id's count in
     `year` summed over all its names, `total_hires` is per (id, name). Both
-    counts come from one aggregation of the base; the per-id sum is a window
-    over that small aggregate, so the base is read once.
+    counts come from one aggregation of the base, so the base is read once.
     """
     base = department_hire_base(hires, departments)
     counts = base.groupBy("dept_id", "department").agg(
         F.count("hire_id").alias("total_hires"),
         F.count(F.when(hire_year("hire_date") == F.lit(year), 1)).alias("_in_year"),
     )
-    per_id = Window.partitionBy("dept_id")
+    # Per-id sums of a small aggregate, joined back on the id: no task ever
+    # holds all names of one id, and a hot id is split by adaptive execution.
+    per_id = (
+        counts.groupBy(F.col("dept_id").alias("_id"))
+        .agg(F.sum("_in_year").alias("mean_hires"))
+        .where(F.col("mean_hires") > 0)
+    )
     return (
-        counts.withColumn("mean_hires", F.sum("_in_year").over(per_id))
-        .where((F.col("mean_hires") > 0) & (F.col("total_hires") > F.col("mean_hires")))
+        counts.join(per_id, counts["dept_id"] == per_id["_id"])
+        .where(F.col("total_hires") > F.col("mean_hires"))
         .select("dept_id", "department", "total_hires", "mean_hires")
         .orderBy(F.col("total_hires").desc(), "dept_id", F.col("department").asc_nulls_first())
     )

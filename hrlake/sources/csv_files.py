@@ -7,7 +7,9 @@
   escape is a backslash, which would corrupt `""`, so the escape is the quote;
   `nullValue` is set to a character that never occurs, so a quoted empty
   field stays an empty string while an unquoted empty field is NULL.
-* `write_header_csv`: header CSV files with values written exactly.
+* `write_header_csv`: header CSV files with values written exactly (built
+  with expressions: Spark's CSV writer neither quotes padded values without
+  trimming them nor keeps line breaks intact with quoting turned off).
 * `read_inferred_csv`: header CSV files with types inferred from values.
 """
 
@@ -15,7 +17,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Never present in data: makes only unquoted empty fields NULL.
@@ -33,18 +36,9 @@ TYPED_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-EXPORT_OPTIONS = {
-    "header": "true",
-    "lineSep": "\n",
-    "quote": '"',
-    "escape": '"',
-    "encoding": "UTF-8",
-    "nullValue": None,
-    "emptyValue": '""',
-    "quoteAll": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# A field is quoted when it holds a comma, a quote, a line break, or white
+# space at either end; the empty string is always quoted ("").
+_NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
 
 
 def read_typed_csv(
@@ -60,15 +54,37 @@ def read_typed_csv(
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def csv_field(col: str, data_type: T.DataType) -> Column:
+    """One CSV field: NULL is an unquoted empty field, text is quoted when it
+    needs to be, with doubled quotes."""
+    v = F.col(col).cast("string")
+    if not isinstance(data_type, T.StringType):
+        return F.coalesce(v, F.lit(""))
+    quoted = F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))
+    return F.when(v.isNull(), F.lit("")).when(v.rlike(_NEEDS_QUOTES) | (v == ""), quoted).otherwise(v)
+
+
+def _header_field(name: str) -> str:
+    if name == "" or any(ch in name for ch in ',"\r\n') or name != name.strip():
+        return '"' + name.replace('"', '""') + '"'
+    return name
+
+
 def write_header_csv(df: DataFrame, path: str) -> str:
-    """Write `df` as header CSV files: LF line ends, no index column, NULL as an
-    unquoted empty field, the empty string as "", leading and trailing spaces
-    kept (fields needing it are quoted)."""
-    writer = df.write.mode("errorifexists")
-    for k, v in EXPORT_OPTIONS.items():
-        if v is not None:
-            writer = writer.option(k, v)
-    writer.csv(path)
+    """Write `df` as UTF-8 CSV files, each starting with one header line.
+
+    LF line ends, no index column, NULL as an unquoted empty field, the empty
+    string as "", and values kept exactly: fields with commas, quotes, line
+    breaks or leading or trailing white space are quoted. Lines are built
+    with built-in expressions and written as text; the first row of every
+    task (the one whose generated id is the first of its partition) carries
+    the header, so each part file has exactly one header line. No shuffle.
+    """
+    header = ",".join(_header_field(f.name) for f in df.schema.fields)
+    line = F.concat_ws(",", *[csv_field(f.name, f.dataType) for f in df.schema.fields])
+    first_of_task = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    value = F.when(first_of_task, F.concat(F.lit(header + "\n"), line)).otherwise(line)
+    df.select(value.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
     return path
 
 

@@ -221,11 +221,22 @@ def test_header_csv_export_round_trip(spark, tmp_path):
     ]
     df = spark.createDataFrame(rows, landing_schema("hired_employees"))
     path = write_header_csv(df, str(tmp_path / "export"))
-    for part in glob.glob(os.path.join(path, "part-*.csv")):
+    parts = glob.glob(os.path.join(path, "part-*"))
+    assert parts
+    texts = []
+    for part in parts:
         with open(part, encoding="utf-8", newline="") as f:
             text = f.read()
-        assert text.startswith("id,name,datetime,department_id,job_id\n")
-        assert "\r\n" not in text
+        if text:
+            assert text.startswith("id,name,datetime,department_id,job_id\n")
+            assert text.count("id,name,datetime,department_id,job_id") == 1
+            assert "\r\n" not in text
+            texts.append(text)
+    joined = "".join(texts)
+    assert '2," padded ",,,2\n' in joined
+    assert '3,"","",3,3\n' in joined
+    assert '4,,x,4,4\n' in joined
+    assert '1,"Ana, ""the"" first",2021-01-01T00:00:00Z,1,\n' in joined
     back = read_header_csv(spark, path, landing_schema("hired_employees"))
     assert sorted(rows_of(back), key=repr) == sorted(rows, key=repr)
 
