@@ -169,12 +169,10 @@ class UploadStream:
     def refresh(self) -> None:
         if not self._has(self.summary):
             return
-        # One row per upload: the verdicts are a small table.
-        verdicts = self.verdicts().collect()
-        self.wh.replace_rows(
-            self.wh.landing_db,
-            VERDICTS_TABLE,
-            self.spark.createDataFrame(verdicts, self.verdicts().schema),
+        self.wh.replace_rows(self.wh.landing_db, VERDICTS_TABLE, self.verdicts())
+        # One row per upload: what the decisions below need.
+        verdicts = (
+            self.verdict_table().select("upload_id", "object", "uploaded_at", "loadable").collect()
         )
         latest_at = max(v["uploaded_at"] for v in verdicts)
         sources = self._sources()
