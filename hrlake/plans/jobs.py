@@ -101,13 +101,20 @@ def load_all(wh: Warehouse, uploads: Mapping[str, str | Sequence[str]]) -> list[
     return [load_upload(wh, obj, paths) for obj, paths in uploads.items()]
 
 
-def backup_tables(tables: Mapping[str, DataFrame], snapshot_root: str, day: str | None = None) -> list[BackupOutcome]:
-    """Write each table to snapshot `<table>-<day>` (one shared day) and read it back."""
+def backup_tables(
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]], snapshot_root: str, day: str | None = None
+) -> list[BackupOutcome]:
+    """Write each table to snapshot `<table>-<day>` (one shared day) and read it back.
+
+    A table may be given as a function returning it, so a table that cannot
+    be read fails only its own backup.
+    """
     day = day or avro.today_utc()
     out = []
-    for name, df in tables.items():
+    for name, source in tables.items():
         snap = avro.snapshot_name(name, day)
         try:
+            df = source() if callable(source) else source
             avro.write_snapshot(df, snapshot_root, snap)
             back = avro.read_snapshot(df.sparkSession, snapshot_root, snap)
             out.append(BackupOutcome(name, snap, back.count(), len(back.columns)))
@@ -118,7 +125,7 @@ def backup_tables(tables: Mapping[str, DataFrame], snapshot_root: str, day: str
 
 def backup_all(wh: Warehouse, day: str | None = None) -> list[BackupOutcome]:
     """Back up the three landing tables of the warehouse; reports are not backed up."""
-    tables = {obj: wh.landing(obj) for obj in LANDING_FIELDS if wh.exists(wh.landing_db, obj)}
+    tables = {obj: (lambda obj=obj: wh.landing(obj)) for obj in LANDING_FIELDS}
     return backup_tables(tables, wh.snapshot_root, day)
 
 

@@ -262,3 +262,11 @@ def test_datetime_check_flags_bad_text_without_failing(spark):
         (1, None, "missing"), (2, "", "malformed"), (3, "2021-02-30T00:00:00Z", "malformed"),
         (4, "2021-01-01T24:00:00Z", "malformed"), (5, "soon", "malformed"),
     ]
+
+
+def test_backup_of_missing_table_fails_alone(spark, tmp_path):
+    wh = Warehouse.fresh(spark)
+    jobs.load_upload(wh, "jobs", write_text(tmp_path / "j.csv", "1,Analyst\n"))
+    out = {o.table_name: o for o in jobs.backup_all(wh, "2027-01-06")}
+    assert out["jobs"].error is None and out["jobs"].row_count == 1
+    assert out["departments"].error and out["hired_employees"].error
