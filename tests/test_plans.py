@@ -19,7 +19,7 @@ def formatted(df) -> str:
 def test_department_report_prunes_columns_and_reads_hires_once(spark, sf001):
     df = runs.departments_above_mean(spark, sf001)
     df.collect()
-    final = plan_text(df)
+    final = plan_text(df).split("== Initial Plan ==")[0]
     hires_scans = [line for line in final.splitlines() if "hired_employees.parquet" in line and "FileScan" in line]
     assert len(hires_scans) == 1
     assert "ReadSchema: struct<id:bigint,datetime:string,department_id:bigint>" in hires_scans[0]
