@@ -67,7 +67,7 @@ def _reference_status(dim: DataFrame, name_col: str) -> DataFrame:
     )
 
 
-def _problem(ref_col: str, status: DataFrame):
+def _problem(ref_col: str):
     return (
         F.when(F.col(ref_col).isNull(), F.lit("missing"))
         .when(F.col("_ref_id").isNull(), F.lit("orphan"))
@@ -85,10 +85,10 @@ def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
     dept = _reference_status(departments, "department")
     job = _reference_status(jobs, "job")
     with_dept = h.join(dept, h["department_id"] == dept["_ref_id"], "left").select(
-        "id", "department_id", "job_id", _problem("department_id", dept).alias("department_problem")
+        "id", "department_id", "job_id", _problem("department_id").alias("department_problem")
     )
     with_job = with_dept.join(job, with_dept["job_id"] == job["_ref_id"], "left").select(
-        "id", "department_id", "job_id", "department_problem", _problem("job_id", job).alias("job_problem")
+        "id", "department_id", "job_id", "department_problem", _problem("job_id").alias("job_problem")
     )
     return with_job.where(F.col("department_problem").isNotNull() | F.col("job_problem").isNotNull())
 

@@ -47,22 +47,13 @@ def fields_from_json(text: str) -> list[dict]:
     return fields
 
 
-def struct_type(fields: list[dict], enforce_required: bool = False) -> T.StructType:
-    """StructType for a field list.
+def struct_type(fields: list[dict]) -> T.StructType:
+    """StructType for a field list, all columns nullable.
 
-    Readers get nullable columns (Spark does not enforce NOT NULL on files);
-    `required_check` enforces REQUIRED columns explicitly.
+    Spark does not enforce NOT NULL on files or Parquet tables, so REQUIRED
+    columns are enforced by `required_check` instead.
     """
-    return T.StructType(
-        [
-            T.StructField(
-                f["name"],
-                _TYPES[f["type"].upper()],
-                nullable=not (enforce_required and f.get("mode", "NULLABLE").upper() == "REQUIRED"),
-            )
-            for f in fields
-        ]
-    )
+    return T.StructType([T.StructField(f["name"], _TYPES[f["type"].upper()], nullable=True) for f in fields])
 
 
 def landing_schema(obj: str) -> T.StructType:

@@ -270,3 +270,22 @@ def test_backup_of_missing_table_fails_alone(spark, tmp_path):
     out = {o.table_name: o for o in jobs.backup_all(wh, "2027-01-06")}
     assert out["jobs"].error is None and out["jobs"].row_count == 1
     assert out["departments"].error and out["hired_employees"].error
+
+
+def test_schema_from_json_and_required_check(spark):
+    from hrlake.schemas import fields_from_json, required_check, struct_type
+
+    fields = fields_from_json('[{"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "job", "type": "STRING", "mode": "NULLABLE"}]')
+    assert struct_type(fields) == landing_schema("jobs")
+    ok = spark.createDataFrame([(1, "a"), (2, None)], landing_schema("jobs"))
+    assert sorted(rows_of(required_check(ok, fields, "jobs"))) == [(1, "a"), (2, None)]
+    bad = spark.createDataFrame([(None, "a")], landing_schema("jobs"))
+    with pytest.raises(Exception):
+        required_check(bad, fields, "jobs").collect()
+
+
+def test_tolerant_hire_time(spark):
+    from hrlake.functions.hire_time import try_hire_time
+
+    df = spark.createDataFrame([("2021-7-5T1:2:3Z",), ("2021-02-30T00:00:00Z",), (None,), ("x",)], "d string")
+    assert [r[0] for r in df.select(try_hire_time("d")).collect()] == [dt.datetime(2021, 7, 5, 1, 2, 3), None, None, None]
