@@ -50,7 +50,7 @@ UPLOAD_RECORD_SCHEMA = T.StructType(
 )
 
 VERDICTS_TABLE = "upload_verdicts"
-SOURCES_TABLE = "landing_sources"
+SOURCE_PROPERTY = "hrlake.source_upload_id"
 REPORT = "rdz_new_hires_qtr"
 
 
@@ -123,6 +123,7 @@ class UploadStream:
             (
                 checked.groupBy("batch_id", "upload_id", "object", "uploaded_at", "file_name")
                 .agg(F.count(F.lit(1)).alias("records"), F.count("problem").alias("bad_records"))
+                .coalesce(1)
                 .write.mode("append")
                 .parquet(self.summary)
             )
@@ -161,10 +162,16 @@ class UploadStream:
         return self.wh.table(self.wh.landing_db, VERDICTS_TABLE)
 
     def _sources(self) -> dict[str, int]:
-        if not self.wh.exists(self.wh.landing_db, SOURCES_TABLE):
-            return {}
-        rows = self.wh.table(self.wh.landing_db, SOURCES_TABLE).collect()
-        return {r["object"]: r["upload_id"] for r in rows}
+        """Upload each landing table was last replaced from, kept as a table property."""
+        out = {}
+        for obj in LANDING_OBJECTS:
+            if self.wh.exists(self.wh.landing_db, obj):
+                rows = self.spark.sql(
+                    f"SHOW TBLPROPERTIES {self.wh.qualified(self.wh.landing_db, obj)} ('{SOURCE_PROPERTY}')"
+                ).collect()
+                if rows and rows[0]["value"].isdigit():
+                    out[obj] = int(rows[0]["value"])
+        return out
 
     def refresh(self) -> None:
         if not self._has(self.summary):
@@ -194,13 +201,12 @@ class UploadStream:
                 .dropDuplicates(["file_name", "record_no"])
             )
             self.wh.put_landing(obj, typed_rows(staged, obj))
+            self.spark.sql(
+                f"ALTER TABLE {self.wh.qualified(self.wh.landing_db, obj)} "
+                f"SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{best['upload_id']}')"
+            )
             sources[obj] = best["upload_id"]
             changed = True
         if changed:
-            self.wh.replace_rows(
-                self.wh.landing_db,
-                SOURCES_TABLE,
-                self.spark.createDataFrame(sorted(sources.items()), "object string, upload_id bigint"),
-            )
             if all(obj in sources for obj in LANDING_OBJECTS):
                 jobs.build_report(self.wh, REPORT, self.year)
