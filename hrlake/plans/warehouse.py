@@ -45,14 +45,14 @@ class Warehouse:
     snapshots: str | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession, suffix: str | None = None, snapshots: str | None = None) -> "Warehouse":
-        """A new, empty warehouse under the shared root.
+    def fresh(cls, spark: SparkSession, snapshots: str | None = None, report_db: str = REPORT_DB) -> "Warehouse":
+        """A warehouse with a new root folder and empty landing tables.
 
-        Its databases are named `sdz_<run>` and `rdz_<run>`, so runs sharing a
-        session never see each other's tables.
+        Its landing database is named `sdz_<run>`, so runs sharing a session
+        never see each other's landing tables. Reports go to `report_db`
+        (default `rdz`), where every build replaces the earlier contents.
         """
-        rid = suffix or run_id()
-        return cls(spark, fresh_folder(spark, "warehouse"), f"{LANDING_DB}_{rid}", f"{REPORT_DB}_{rid}", snapshots)
+        return cls(spark, fresh_folder(spark, "warehouse"), f"{LANDING_DB}_{run_id()}", report_db, snapshots)
 
     # names and locations ----------------------------------------------------
 

@@ -158,9 +158,12 @@ def test_malformed_datetime_loads_as_text_then_reports_fail(spark, tmp_path):
     load_text(wh, tmp_path, "jobs", "j.csv", "1,Analyst\n")
     out = load_text(wh, tmp_path, "hired_employees", "h.csv", "1,Ana,2021-02-30T00:00:00Z,1,1\n")
     assert out.loaded
+    before = wh.location(wh.report_db, "rdz_new_hires_qtr") if wh.exists(wh.report_db, "rdz_new_hires_qtr") else None
     with pytest.raises(Exception):
         jobs.build_reports(wh)
-    assert not wh.exists(wh.report_db, "rdz_new_hires_qtr")
+    # A failed build keeps whatever report table was there before.
+    after = wh.location(wh.report_db, "rdz_new_hires_qtr") if wh.exists(wh.report_db, "rdz_new_hires_qtr") else None
+    assert after == before
 
 
 def test_hire_time_ignores_session_zone(spark):
