@@ -57,6 +57,16 @@ class ReportSpec:
     build: Callable[[Mapping[str, DataFrame], int], DataFrame]
     cluster_by: tuple[str, ...]
     tags: tuple[str, ...] = field(default_factory=tuple)
+    dataset: str | None = "rdz"
+
+
+# A tag value that means "no tag": select every report.
+NO_TAG = "<NA>"
+
+
+def report_dataset(custom: str | None, default: str = "sdz") -> str:
+    """Dataset a report is stored in: its own dataset name, trimmed, or else the default."""
+    return custom.strip() if custom is not None else default
 
 
 # The stored reports: name -> definition, clustering keys and tags.
@@ -164,8 +174,8 @@ def restore_all(wh: Warehouse, day: str | None = None, mode: str = "append") ->
 
 
 def select_reports(tag: str | None) -> list[str]:
-    """Reports carrying `tag`; no tag selects all."""
-    return [name for name, spec in REPORTS.items() if tag is None or tag in spec.tags]
+    """Reports carrying `tag`; no tag (None or "<NA>") selects all."""
+    return [name for name, spec in REPORTS.items() if tag is None or tag == NO_TAG or tag in spec.tags]
 
 
 def build_report(
@@ -174,8 +184,9 @@ def build_report(
     """Rebuild one stored report in full; a failed build keeps the earlier table."""
     spec = REPORTS[name]
     src = tables if tables is not None else wh.landing_tables()
-    wh.write_clustered(wh.report_db, name, spec.build(src, year), list(spec.cluster_by))
-    return ReportOutcome(name, wh.row_count(wh.report_db, name), ",".join(spec.cluster_by))
+    db = wh.database(report_dataset(spec.dataset))
+    wh.write_clustered(db, name, spec.build(src, year), list(spec.cluster_by))
+    return ReportOutcome(name, wh.row_count(db, name), ",".join(spec.cluster_by))
 
 
 def build_reports(

@@ -60,6 +60,11 @@ class Warehouse:
     def snapshot_root(self) -> str:
         return self.snapshots or f"{self.root.rstrip('/')}/snapshots"
 
+    def database(self, dataset: str) -> str:
+        """Database holding a logical dataset: `sdz` is the landing database,
+        `rdz` the report database, any other name is used as given."""
+        return {LANDING_DB: self.landing_db, REPORT_DB: self.report_db}.get(dataset, dataset)
+
     def qualified(self, db: str, table: str) -> str:
         return f"`{db}`.`{table}`"
 

@@ -292,3 +292,24 @@ def test_tolerant_hire_time(spark):
 
     df = spark.createDataFrame([("2021-7-5T1:2:3Z",), ("2021-02-30T00:00:00Z",), (None,), ("x",)], "d string")
     assert [r[0] for r in df.select(try_hire_time("d")).collect()] == [dt.datetime(2021, 7, 5, 1, 2, 3), None, None, None]
+
+
+def test_report_dataset_rule_and_no_tag(spark, tmp_path):
+    assert jobs.report_dataset(" rdz ") == "rdz"
+    assert jobs.report_dataset(None) == "sdz"
+    assert jobs.select_reports("<NA>") == jobs.select_reports(None) == list(jobs.REPORTS)
+    wh = seeded(spark, tmp_path)
+    assert wh.database("sdz") == wh.landing_db and wh.database("rdz") == wh.report_db
+    assert wh.database("other") == "other"
+
+
+def test_command_line_jobs(spark, tmp_path):
+    from hrlake.__main__ import main
+
+    root = str(tmp_path / "cli-warehouse")
+    upload = write_text(tmp_path / "jobs.csv", "1,Analyst\n2,Manager\n")
+    args = ["--warehouse", root, "--landing-db", "sdz_cli", "--report-db", "rdz_cli"]
+    assert main(args + ["load", "--upload", f"jobs={upload}"]) == 0
+    assert main(args + ["backup", "--day", "2027-01-07"]) == 1
+    assert main(args + ["restore", "--day", "2027-01-07", "--mode", "overwrite"]) == 1
+    assert spark.table("sdz_cli.jobs").count() == 2
