@@ -33,16 +33,20 @@ def duplicate_hire_rows(hires: DataFrame) -> DataFrame:
 
 
 def hire_id_conflicts(hires: DataFrame) -> DataFrame:
-    """Employee ids carried by more than one distinct hire row."""
+    """Employee ids carried by more than one distinct hire row.
+
+    Ids with two or more distinct rows are found first with a partially
+    aggregated count; the distinct name and datetime counts then run only
+    over those ids' rows, not over every hire.
+    """
     rows = hires.select(*HIRE_COLUMNS).distinct()
-    return (
-        rows.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("variants"),
-            _distinct_with_null("name").alias("names"),
-            _distinct_with_null("datetime").alias("datetimes"),
-        )
-        .where(F.col("variants") >= 2)
+    multi = rows.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("variants")).where(
+        F.col("variants") >= 2
+    )
+    conflicting = rows.join(multi, rows["id"] == multi["_id"])
+    return conflicting.groupBy("id", "variants").agg(
+        _distinct_with_null("name").alias("names"),
+        _distinct_with_null("datetime").alias("datetimes"),
     )
 
 
