@@ -9,6 +9,8 @@ The two reports de-duplicate differently, so each has its own base:
 
 Both pair every hire with every departments row of equal id (a department id
 listed under two names fans out) and drop pairs without a department name.
+The department base de-duplicates each side before its join, which gives the
+same rows because its key includes the department id.
 Jobs are a true left join: a NULL, unmatched or unnamed job leaves a NULL job.
 Join strategies are left to Catalyst and adaptive execution: the dimensions
 are broadcast when their measured size is small, shuffled otherwise.
@@ -68,18 +70,20 @@ def hire_details_by_department_id(hires: DataFrame, departments: DataFrame, jobs
 
 
 def department_hire_base(hires: DataFrame, departments: DataFrame) -> DataFrame:
-    """Base of the department report: hire_id, hire_date, dept_id, department."""
+    """Base of the department report: hire_id, hire_date, dept_id, department.
+
+    The key holds the department id, so both sides are de-duplicated before
+    the join: distinct (hire id, hire time, department id) joined with
+    distinct named (id, name) listings is already distinct. The large hire
+    shuffle then carries no department names, and no distinct follows the join.
+    """
     h = hires.select(
         F.col("id").alias("hire_id"),
         hire_time("datetime").alias("hire_date"),
-        "department_id",
-    )
-    d = _named_departments(departments)
-    return (
-        h.join(d, h["department_id"] == d["_dept_key"], "inner")
-        .select("hire_id", "hire_date", F.col("_dept_key").alias("dept_id"), "department")
-        .distinct()
-    )
+        F.col("department_id").alias("dept_id"),
+    ).distinct()
+    d = _named_departments(departments).distinct()
+    return h.join(d, h["dept_id"] == d["_dept_key"], "inner").select("hire_id", "hire_date", "dept_id", "department")
 
 
 def hire_dates(hires: DataFrame) -> DataFrame:
