@@ -69,12 +69,18 @@ def checked_records(records: DataFrame) -> DataFrame:
 
 
 def upload_validation(records: DataFrame) -> DataFrame:
-    """Every record that cannot load into its object's declared schema, with the first reason."""
-    return (
-        checked_records(records)
-        .where(F.col("problem").isNotNull())
-        .select("upload_id", "object", "file_name", "record_no", "problem")
+    """Every record that cannot load into its object's declared schema, with the first reason.
+
+    The problem rows come out of `inline` over an array that is empty for
+    valid records, so the parse runs once per record. (A filter on the
+    parsed columns would be pushed below the parse and repeat it.)
+    """
+    checked = checked_records(records)
+    found = F.filter(
+        F.array(F.struct("upload_id", "object", "file_name", "record_no", "problem")),
+        lambda r: r["problem"].isNotNull(),
     )
+    return checked.select(F.inline(found))
 
 
 def upload_verdicts(records: DataFrame) -> DataFrame:
@@ -109,17 +115,26 @@ def upload_file_manifest(records: DataFrame) -> DataFrame:
     )
 
 
-def parsed_hire_rows(checked: DataFrame) -> DataFrame:
-    """Typed hire rows of valid hired_employees records (from `checked_records`)."""
+def parsed_hire_rows(checked: DataFrame, loadable: DataFrame) -> DataFrame:
+    """Typed hire rows of the uploads in `loadable` (a frame with upload_id).
+
+    Every record of a loadable upload is valid, so no filter on the parsed
+    fields is needed; the parse then runs once per record.
+    """
     v = F.col("_vals")
-    return checked.where((F.col("object") == "hired_employees") & F.col("problem").isNull()).select(
-        "upload_id",
-        "uploaded_at",
-        v[0].cast("bigint").alias("id"),
-        v[1].alias("name"),
-        v[2].alias("datetime"),
-        v[3].cast("bigint").alias("department_id"),
-        v[4].cast("bigint").alias("job_id"),
+    return (
+        checked.where(F.col("object") == "hired_employees")
+        .join(loadable, "upload_id")
+        .select(
+            "upload_id",
+            "uploaded_at",
+            *[c for c in loadable.columns if c != "upload_id"],
+            v[0].cast("bigint").alias("id"),
+            v[1].alias("name"),
+            v[2].alias("datetime"),
+            v[3].cast("bigint").alias("department_id"),
+            v[4].cast("bigint").alias("job_id"),
+        )
     )
 
 
@@ -148,7 +163,7 @@ def upload_changes(records: DataFrame) -> DataFrame:
     """
     checked = checked_records(records)
     uploads = loadable_hire_uploads(upload_verdicts(records))
-    rows = parsed_hire_rows(checked).join(uploads.select("upload_id", "next_upload_id"), "upload_id")
+    rows = parsed_hire_rows(checked, uploads.select("upload_id", "next_upload_id"))
     cols = ["id", "name", "datetime", "department_id", "job_id"]
     sides = rows.select(
         *cols,
@@ -190,15 +205,12 @@ def late_upload_records(records: DataFrame) -> DataFrame:
     """
     checked = checked_records(records)
     uploads = loadable_hire_uploads(upload_verdicts(records))
-    rows = (
-        parsed_hire_rows(checked)
-        .where(F.col("datetime").isNotNull())
-        .join(uploads.select("upload_id", "previous_uploaded_at"), "upload_id")
-        .select("id", "uploaded_at", "upload_id", "previous_uploaded_at", hire_time("datetime").alias("t"))
-    )
-    first = rows.groupBy("id").agg(
-        F.min(F.struct("uploaded_at", "upload_id", "t", "previous_uploaded_at")).alias("f")
+    rows = parsed_hire_rows(checked, uploads.select("upload_id", "previous_uploaded_at")).select(
+        "id", "uploaded_at", "upload_id", "previous_uploaded_at", hire_time("datetime").alias("t")
     )
+    # Earliest upload holding the id with a datetime, and its earliest hire time there.
+    dated = F.when(F.col("t").isNotNull(), F.struct("uploaded_at", "upload_id", "t", "previous_uploaded_at"))
+    first = rows.groupBy("id").agg(F.min(dated).alias("f")).where(F.col("f").isNotNull())
     hire_sec = F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), F.col("f.t"))
     prev_sec = F.unix_seconds(F.col("f.previous_uploaded_at"))
     return first.where(F.col("f.previous_uploaded_at").isNotNull() & (hire_sec < prev_sec)).select(
