@@ -31,8 +31,9 @@ def approx_distinct_hires_per_department(hires: DataFrame, rsd: float = DISTINCT
 
 def approx_median_hire_time_per_department(hires: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Estimated median hire time per department_id (repeats counted)."""
-    dated = hires.select("department_id", hire_time("datetime").alias("t")).where(
-        F.col("department_id").isNotNull() & F.col("t").isNotNull()
+    # Non-NULL text parses or fails the job, so testing the text is enough.
+    dated = hires.where(F.col("department_id").isNotNull() & F.col("datetime").isNotNull()).select(
+        "department_id", hire_time("datetime").alias("t")
     )
     return dated.groupBy("department_id").agg(
         F.percentile_approx("t", 0.5, accuracy).alias("median_hire_time")

@@ -52,7 +52,8 @@ def hire_id_conflicts(hires: DataFrame) -> DataFrame:
 
 def rehired_employees(hires: DataFrame) -> DataFrame:
     """Employee ids hired at two or more distinct times, with first and last hire."""
-    dated = hires.select("id", hire_time("datetime").alias("t")).where(F.col("t").isNotNull())
+    # Non-NULL text parses or fails the job, so testing the text is enough.
+    dated = hires.where(F.col("datetime").isNotNull()).select("id", hire_time("datetime").alias("t"))
     return (
         dated.groupBy("id")
         .agg(

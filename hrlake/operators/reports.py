@@ -30,6 +30,13 @@ from hrlake.operators.bases import (
 DEFAULT_YEAR = 2021
 
 
+def _dated(hires: DataFrame) -> DataFrame:
+    """Hire rows with a datetime. The strict parse turns non-NULL text into a
+    time or fails the job, so this equals keeping non-NULL hire times, but the
+    test is pushed into the scan and no row is parsed twice."""
+    return hires.where(F.col("datetime").isNotNull())
+
+
 def _quarter_counts(quarter_col="hire_date"):
     q = hire_quarter(quarter_col)
     return [F.count(F.when(q == n, 1)).alias(f"Q{n}") for n in (1, 2, 3, 4)]
@@ -62,10 +69,9 @@ def quarterly_hire_counts(hires: DataFrame, departments: DataFrame, jobs: DataFr
 
 def hires_per_quarter_all_years(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """The quarterly report for every year at once: department, job, year, Q1..Q4."""
-    base = hire_details(hires, departments, jobs)
+    base = hire_details(_dated(hires), departments, jobs)
     return (
-        base.where(F.col("hire_date").isNotNull())
-        .groupBy("department", "job", hire_year("hire_date").alias("year"))
+        base.groupBy("department", "job", hire_year("hire_date").alias("year"))
         .agg(*_quarter_counts())
     )
 
@@ -141,10 +147,9 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
 def department_yearly_hires(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Hires per (dept_id, year): distinct (hire id, hire time) pairs, so an id
     listed under two names does not count a hire twice."""
-    base = department_hire_base(hires, departments)
+    base = department_hire_base(_dated(hires), departments)
     return (
-        base.where(F.col("hire_date").isNotNull())
-        .select("dept_id", hire_year("hire_date").alias("year"), "hire_id", "hire_date")
+        base.select("dept_id", hire_year("hire_date").alias("year"), "hire_id", "hire_date")
         .distinct()
         .groupBy("dept_id", "year")
         .agg(F.count("hire_id").alias("hires"))
@@ -172,20 +177,18 @@ def department_year_over_year(hires: DataFrame, departments: DataFrame) -> DataF
 
 def job_hires_per_year(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Dated quarterly-base hires per (job, year); NULL jobs form one group."""
-    base = hire_details(hires, departments, jobs)
+    base = hire_details(_dated(hires), departments, jobs)
     return (
-        base.where(F.col("hire_date").isNotNull())
-        .groupBy("job", hire_year("hire_date").alias("year"))
+        base.groupBy("job", hire_year("hire_date").alias("year"))
         .agg(F.count("employee_id").alias("hires"))
     )
 
 
 def monthly_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Dated quarterly-base hires per calendar (year, month)."""
-    base = hire_details(hires, departments, jobs)
+    base = hire_details(_dated(hires), departments, jobs)
     return (
-        base.where(F.col("hire_date").isNotNull())
-        .groupBy(hire_year("hire_date").alias("year"), hire_month("hire_date").alias("month"))
+        base.groupBy(hire_year("hire_date").alias("year"), hire_month("hire_date").alias("month"))
         .agg(F.count("employee_id").alias("hires"))
     )
 
