@@ -284,7 +284,7 @@ def backup_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the reports tagged 'rdz' as clustered tables of a fresh report database."""
+    """Rebuild the reports tagged 'rdz' from the given tables as clustered tables in `rdz`."""
     tables = {obj: read_landing(spark, folder, obj) for obj in LANDING_OBJECTS}
     outcomes = jobs.build_reports(Warehouse.fresh(spark), "rdz", tables=tables)
     return spark.createDataFrame(

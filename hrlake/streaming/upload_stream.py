@@ -16,8 +16,9 @@ Each micro-batch (in `foreachBatch`):
 2. recomputes the verdict of every upload from the per-file counts (one row
    per file per batch, a small table) and replaces the verdict table;
 3. for each object, finds the latest complete and loadable upload and, if it
-   is not yet the table's source, replaces that landing table with its rows
-   read from its staging partition; then rebuilds the quarterly report.
+   is not yet the table's source (kept as a table property), replaces that
+   landing table with its rows read from its staging partition; then
+   rebuilds the quarterly report.
 
 An upload is complete once a later upload has begun to arrive, or when the
 input is exhausted (`finish`). The stream's checkpoint and the staging and
