@@ -205,3 +205,37 @@ def test_expression_parser_agrees_with_csv_reader(spark, sf001, tmp_path):
             ]
         )
         assert sorted(rows_of(from_files), key=repr) == sorted(rows_of(parsed), key=repr)
+
+
+def test_large_file_rebuilds_from_ordered_parts(spark, tmp_path):
+    # Made-up records, arriving out of order, with CR LF and LF endings and a quoted line break.
+    n = 600
+    records = []
+    for i in range(1, n + 1):
+        body = f'{i},"Name {i}\nline"' if i % 97 == 0 else f"{i},Name {i}"
+        end = "\r\n" if i % 2 else "\n"
+        records.append((5, "jobs", T0, "big.csv", i, ("\ufeff" if i == 1 else "") + body + end))
+    df = records_df(spark, list(reversed(records))).repartition(7)
+    # Keep the range partitions apart (adaptive execution would merge them at this size).
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        root = write_upload_files(df, str(tmp_path / "big"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    parts = sorted(glob.glob(os.path.join(root, "upload_id=5", "file_name=big.csv", "part-*")))
+    assert len(parts) > 1
+    data = b"".join(open(p, "rb").read() for p in parts)
+    assert data == "".join(r[5] for r in records).encode("utf-8")
+    # A file with one line ending throughout reads back typed, part by part.
+    crlf = [(6, "jobs", T0, "crlf.csv", i, r[5].rstrip("\r\n") + "\r\n") for i, r in enumerate(records, 1)]
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        root2 = write_upload_files(records_df(spark, crlf).repartition(5), str(tmp_path / "crlf"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    typed = read_typed_csv(spark, upload_folder(root2, 6), landing_schema("jobs"))
+    assert typed.count() == n
+    assert typed.where(F.col("job").contains("\n")).count() == n // 97
+    assert typed.where(F.col("job").endswith("\r")).count() == 0
