@@ -115,6 +115,31 @@ def upload_file_manifest(records: DataFrame) -> DataFrame:
     )
 
 
+def typed_rows(checked: DataFrame, obj: str, fail_on_problem: bool = False) -> DataFrame:
+    """Landing rows of `obj` from parsed records (`_vals`, and `problem` when
+    `fail_on_problem`), in declared column order and types.
+
+    With `fail_on_problem`, a record with a problem fails the job while its
+    row is produced, so a write of these rows is also the validation pass.
+    """
+    cols = []
+    for i, f in enumerate(LANDING_FIELDS[obj]):
+        v = F.col("_vals")[i]
+        cols.append((v.cast("bigint") if f["type"] == "INTEGER" else v).alias(f["name"]))
+    if fail_on_problem:
+        message = F.concat(
+            F.lit(f"record does not load into {obj}: "),
+            F.col("file_name"),
+            F.lit(" record "),
+            F.col("record_no").cast("string"),
+            F.lit(": "),
+            F.col("problem"),
+        )
+        first = LANDING_FIELDS[obj][0]["name"]
+        cols[0] = F.when(F.col("problem").isNotNull(), F.raise_error(message)).otherwise(cols[0]).alias(first)
+    return checked.select(*cols)
+
+
 def parsed_hire_rows(checked: DataFrame, loadable: DataFrame) -> DataFrame:
     """Typed hire rows of the uploads in `loadable` (a frame with upload_id).
 

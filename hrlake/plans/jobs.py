@@ -12,8 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hrlake.operators import reports
+from hrlake.operators import reports, uploads
 from hrlake.plans.warehouse import Warehouse
 from hrlake.schemas import LANDING_FIELDS, landing_schema, required_check
 from hrlake.sources import avro
@@ -106,6 +107,26 @@ def load_upload(wh: Warehouse, obj: str, paths: str | Sequence[str]) -> LoadOutc
     return LoadOutcome(obj, True, wh.row_count(wh.landing_db, obj))
 
 
+def load_upload_records(wh: Warehouse, obj: str, records: DataFrame) -> LoadOutcome:
+    """Truncate-and-load one landing table from an upload given as CSV records
+    (one row per record, as in `upload_records`).
+
+    Each record (file_name, record_no) counts once and is parsed on its own,
+    so files may mix LF and CR LF line ends. Records are checked against the
+    object's declared schema while the staged write runs: a bad record or a
+    NULL id fails the write and the table keeps its old rows.
+    """
+    fields = LANDING_FIELDS[obj]
+    wh.create_if_absent(wh.landing_db, obj, fields)
+    try:
+        checked = uploads.checked_records(records.withColumn("object", F.lit(obj)))
+        rows = required_check(uploads.typed_rows(checked, obj, fail_on_problem=True), fields, obj)
+        wh.replace_rows(wh.landing_db, obj, rows)
+    except Exception as exc:
+        return LoadOutcome(obj, False, wh.row_count(wh.landing_db, obj), _message(exc))
+    return LoadOutcome(obj, True, wh.row_count(wh.landing_db, obj))
+
+
 def load_all(wh: Warehouse, uploads: Mapping[str, str | Sequence[str]]) -> list[LoadOutcome]:
     """Load every object's upload; objects succeed or fail independently."""
     return [load_upload(wh, obj, paths) for obj, paths in uploads.items()]

@@ -216,10 +216,14 @@ def _latest_uploads(records: DataFrame) -> dict[str, int]:
 
 def load_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Load each object's latest upload into a fresh warehouse; report each outcome."""
-    chosen = _latest_uploads(_records(spark, folder))
-    root = _upload_files(spark, folder, chosen.values())
+    records = _records(spark, folder)
+    chosen = _latest_uploads(records)
     wh = Warehouse.fresh(spark)
-    outcomes = jobs.load_all(wh, {obj: upload_folder(root, chosen[obj]) for obj in LANDING_OBJECTS if obj in chosen})
+    outcomes = [
+        jobs.load_upload_records(wh, obj, records.where(F.col("upload_id") == chosen[obj]))
+        for obj in LANDING_OBJECTS
+        if obj in chosen
+    ]
     return spark.createDataFrame(
         [(o.object, chosen[o.object], o.loaded, o.row_count) for o in outcomes],
         "object string, upload_id bigint, loaded boolean, row_count bigint",
@@ -229,9 +233,9 @@ def load_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
 def load_hired_employees_upload(spark: SparkSession, folder: str, upload_id: int = 34) -> DataFrame:
     """Load one hired_employees upload into the landing table and return its rows;
     raise if any record does not fit."""
-    root = _upload_files(spark, folder, [upload_id])
+    records = _records(spark, folder).where(F.col("upload_id") == upload_id)
     wh = Warehouse.fresh(spark)
-    outcome = jobs.load_upload(wh, "hired_employees", upload_folder(root, upload_id))
+    outcome = jobs.load_upload_records(wh, "hired_employees", records)
     if not outcome.loaded:
         raise RuntimeError(f"upload {upload_id} did not load: {outcome.error}")
     return wh.landing("hired_employees")

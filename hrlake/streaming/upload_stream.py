@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from hrlake.operators.reports import DEFAULT_YEAR
-from hrlake.operators.uploads import record_problem, with_fields
+from hrlake.operators.uploads import record_problem, typed_rows, with_fields
 from hrlake.plans import jobs
 from hrlake.plans.warehouse import Warehouse
 from hrlake.schemas import LANDING_FIELDS, LANDING_OBJECTS
@@ -63,15 +63,6 @@ def upload_record_stream(spark: SparkSession, path: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def typed_rows(staged: DataFrame, obj: str) -> DataFrame:
-    """Landing rows of one object from staged records (parsed field values)."""
-    cols = []
-    for i, f in enumerate(LANDING_FIELDS[obj]):
-        v = F.col("_vals")[i]
-        cols.append((v.cast("bigint") if f["type"] == "INTEGER" else v).alias(f["name"]))
-    return staged.select(*cols)
-
-
 class UploadStream:
     """The streaming upload processor for one warehouse."""
 

@@ -239,3 +239,27 @@ def test_large_file_rebuilds_from_ordered_parts(spark, tmp_path):
     assert typed.count() == n
     assert typed.where(F.col("job").contains("\n")).count() == n // 97
     assert typed.where(F.col("job").endswith("\r")).count() == 0
+
+
+def test_record_load_accepts_mixed_line_ends_and_keeps_rows_on_failure(spark):
+    from hrlake.plans import jobs
+    from hrlake.plans.warehouse import Warehouse
+
+    wh = Warehouse.fresh(spark)
+    good = records_df(spark, [
+        (7, "jobs", T0, "j.csv", 1, "\ufeff1,Analyst\r\n"),
+        (7, "jobs", T0, "j.csv", 2, '2,"Line\nBreak"\n'),
+        (7, "jobs", T0, "j.csv", 2, '2,"Line\nBreak"\n'),
+        (7, "jobs", T0, "j.csv", 3, '3,""\r\n'),
+        (7, "jobs", T0, "j.csv", 4, "4,\n"),
+    ])
+    out = jobs.load_upload_records(wh, "jobs", good)
+    assert (out.loaded, out.row_count) == (True, 4)
+    expected = [(1, "Analyst"), (2, "Line\nBreak"), (3, ""), (4, None)]
+    assert sorted(rows_of(wh.landing("jobs")), key=repr) == sorted(expected, key=repr)
+    bad = records_df(spark, [(8, "jobs", T0, "k.csv", 1, "5,New\n"), (8, "jobs", T0, "k.csv", 2, "x,Bad\n")])
+    failed = jobs.load_upload_records(wh, "jobs", bad)
+    assert not failed.loaded and "bad_integer" in failed.error
+    assert sorted(rows_of(wh.landing("jobs")), key=repr) == sorted(expected, key=repr)
+    nulls = records_df(spark, [(9, "jobs", T0, "n.csv", 1, ",Nobody\n")])
+    assert not jobs.load_upload_records(wh, "jobs", nulls).loaded
