@@ -127,9 +127,9 @@ def load_upload_records(wh: Warehouse, obj: str, records: DataFrame) -> LoadOutc
     return LoadOutcome(obj, True, wh.row_count(wh.landing_db, obj))
 
 
-def load_all(wh: Warehouse, uploads: Mapping[str, str | Sequence[str]]) -> list[LoadOutcome]:
+def load_all(wh: Warehouse, upload_paths: Mapping[str, str | Sequence[str]]) -> list[LoadOutcome]:
     """Load every object's upload; objects succeed or fail independently."""
-    return [load_upload(wh, obj, paths) for obj, paths in uploads.items()]
+    return [load_upload(wh, obj, paths) for obj, paths in upload_paths.items()]
 
 
 def backup_tables(
