@@ -70,3 +70,42 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str:
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The rows of snapshot `name`, with the schema stored in its Avro files."""
     return spark.read.format(AVRO).load(latest_version(spark, root, name))
+
+
+def _complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+    folder, fs = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}")
+    out = []
+    for s in fs.listStatus(folder):
+        if s.isDirectory():
+            marker, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}/{s.getPath().getName()}/_SUCCESS")
+            if fs.exists(marker):
+                out.append(s.getPath().getName())
+    return sorted(out)
+
+
+def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every snapshot under `root`: its table, day, number of complete versions,
+    and the rows of the newest one (the version a restore reads).
+
+    The folder listing is metadata on the driver; each row count is a Spark
+    job over that snapshot's files.
+    """
+    folder, fs = _hadoop_fs(spark, root)
+    rows = []
+    if fs.exists(folder):
+        for s in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()):
+            name = s.getPath().getName()
+            if not s.isDirectory() or len(name) < 12 or name[-11] != "-":
+                continue
+            try:
+                day = dt.date.fromisoformat(name[-10:])
+            except ValueError:
+                continue
+            versions = _complete_versions(spark, root, name)
+            if not versions:
+                continue
+            count = spark.read.format(AVRO).load(f"{root.rstrip('/')}/{name}/{versions[-1]}").count()
+            rows.append((name, name[:-11], day, len(versions), count))
+    return spark.createDataFrame(
+        rows, "snapshot string, table_name string, day date, versions bigint, row_count bigint"
+    )

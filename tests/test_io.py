@@ -313,3 +313,17 @@ def test_command_line_jobs(spark, tmp_path):
     assert main(args + ["backup", "--day", "2027-01-07"]) == 1
     assert main(args + ["restore", "--day", "2027-01-07", "--mode", "overwrite"]) == 1
     assert spark.table("sdz_cli.jobs").count() == 2
+
+
+def test_snapshot_inventory_counts_versions(spark, tmp_path):
+    root = str(tmp_path / "inventory")
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], landing_schema("jobs"))
+    jobs.backup_tables({"jobs": df}, root, "2027-01-08")
+    jobs.backup_tables({"jobs": df.limit(1)}, root, "2027-01-08")
+    jobs.backup_tables({"jobs": df}, root, "2027-01-09")
+    os.makedirs(os.path.join(root, "not-a-snapshot"))
+    got = sorted(rows_of(avro.snapshot_inventory(spark, root)))
+    assert got == [
+        ("jobs-2027-01-08", "jobs", dt.date(2027, 1, 8), 2, 1),
+        ("jobs-2027-01-09", "jobs", dt.date(2027, 1, 9), 1, 3),
+    ]
