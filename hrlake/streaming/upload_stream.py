@@ -10,20 +10,21 @@ state for an upload is dropped once the watermark has passed it.
 Each micro-batch (in `foreachBatch`):
 
 1. appends its records, parsed and checked, to a staging folder partitioned
-   by upload_id, and its per-file counts to a summary folder. Both are
-   append-only; a batch replayed after a restart writes identical rows, which
-   readers collapse, so nothing counts twice and nothing is deleted;
-2. recomputes the verdict of every upload from the per-file counts (one row
-   per file per batch, a small table) and replaces the verdict table;
+   by upload_id (append-only; a batch replayed after a restart writes
+   identical rows, which readers collapse), and merges its per-file counts
+   into a file-count table of one row per file, which also records the last
+   batch merged so a replayed batch is not counted twice;
+2. recomputes the verdict of every upload from the file counts (a small
+   table, whatever the stream's age) and replaces the verdict table;
 3. for each object, finds the latest complete and loadable upload and, if it
    is not yet the table's source (kept as a table property), replaces that
    landing table with its rows read from its staging partition; then
    rebuilds the quarterly report.
 
 An upload is complete once a later upload has begun to arrive, or when the
-input is exhausted (`finish`). The stream's checkpoint and the staging and
-summary folders live under one state folder in shared storage, so a restarted
-job resumes where it stopped.
+input is exhausted (`finish`). The stream's checkpoint and staging folder
+live under one state folder in shared storage and the tables in the
+warehouse, so a restarted job resumes where it stopped; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ UPLOAD_RECORD_SCHEMA = T.StructType(
 )
 
 VERDICTS_TABLE = "upload_verdicts"
+FILE_COUNTS_TABLE = "upload_file_counts"
 SOURCE_PROPERTY = "hrlake.source_upload_id"
 REPORT = "rdz_new_hires_qtr"
 
@@ -78,10 +80,6 @@ class UploadStream:
     def staging(self) -> str:
         return f"{self.state}/staging"
 
-    @property
-    def summary(self) -> str:
-        return f"{self.state}/summary"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.state}/checkpoint"
@@ -112,17 +110,43 @@ class UploadStream:
         )
         try:
             checked.write.mode("append").partitionBy("upload_id").parquet(self.staging)
-            (
-                checked.groupBy("batch_id", "upload_id", "object", "uploaded_at", "file_name")
-                .agg(F.count(F.lit(1)).alias("records"), F.count("problem").alias("bad_records"))
-                .coalesce(1)
-                .write.mode("append")
-                .parquet(self.summary)
+            batch_counts = checked.groupBy("upload_id", "object", "uploaded_at", "file_name").agg(
+                F.count(F.lit(1)).alias("records"), F.count("problem").alias("bad_records")
             )
+            self._merge_file_counts(batch_counts, batch_id)
         finally:
             checked.unpersist()
         self.refresh()
 
+    def _merge_file_counts(self, batch_counts: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's per-file counts to the file-count table, once.
+
+        The table holds one row per file and the id of the last batch merged
+        into it, stored in its rows so that it changes together with the
+        counts. A batch replayed after a restart is already included and is
+        skipped, so nothing counts twice.
+        """
+        db = self.wh.landing_db
+        tagged = batch_counts.withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
+        if self.wh.exists(db, FILE_COUNTS_TABLE):
+            current = self.wh.table(db, FILE_COUNTS_TABLE)
+            last = current.agg(F.max("last_batch_id")).collect()[0][0]
+            if last is not None and batch_id <= last:
+                return
+            keys = ["upload_id", "object", "uploaded_at", "file_name"]
+            merged = (
+                current.unionByName(tagged)
+                .groupBy(*keys)
+                .agg(
+                    F.sum("records").cast("bigint").alias("records"),
+                    F.sum("bad_records").cast("bigint").alias("bad_records"),
+                )
+                .withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
+            )
+        else:
+            merged = tagged
+        self.wh.replace_rows(db, FILE_COUNTS_TABLE, merged.coalesce(1))
+
     def finish(self) -> None:
         """The input is exhausted: every upload seen is complete."""
         self._finishing = True
@@ -130,14 +154,9 @@ class UploadStream:
 
     # state -----------------------------------------------------------------
 
-    def _has(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def verdicts(self) -> DataFrame:
         """Current verdict of every upload seen: files, records, bad records, loadable."""
-        per_file = self.spark.read.parquet(self.summary).dropDuplicates(["batch_id", "upload_id", "file_name"])
+        per_file = self.wh.table(self.wh.landing_db, FILE_COUNTS_TABLE)
         return (
             per_file.groupBy("upload_id")
             .agg(
@@ -166,7 +185,7 @@ class UploadStream:
         return out
 
     def refresh(self) -> None:
-        if not self._has(self.summary):
+        if not self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
             return
         self.wh.replace_rows(self.wh.landing_db, VERDICTS_TABLE, self.verdicts())
         # One row per upload: what the decisions below need.
