@@ -88,3 +88,42 @@ def test_stream_in_one_run_gives_the_same(spark):
     verdicts, landing, report = final_state(proc)
     assert verdicts == sorted(rows_of(uploads.upload_verdicts(all_records(spark))))
     assert len(landing) == 3 and len(report) == 2
+
+
+class Crash(RuntimeError):
+    pass
+
+
+def test_stream_survives_crashes_inside_a_batch(spark):
+    zone = fresh_folder(spark, "arrivals")
+    state = fresh_folder(spark, "stream-state")
+    wh = Warehouse.fresh(spark)
+    write_arrivals(spark, zone, list(enumerate(ARRIVALS)))
+
+    class CrashBeforeMerge(UploadStream):
+        def _merge_file_counts(self, batch_counts, batch_id):
+            if batch_id == 2:
+                raise Crash("stopped after the staging append")
+            super()._merge_file_counts(batch_counts, batch_id)
+
+    class CrashAfterMerge(UploadStream):
+        def refresh(self):
+            if self.wh.exists(self.wh.landing_db, "upload_file_counts"):
+                last = self.wh.table(self.wh.landing_db, "upload_file_counts").agg({"last_batch_id": "max"}).collect()[0][0]
+                if last == 3 and not self._finishing:
+                    raise Crash("stopped after merging the counts")
+            super().refresh()
+
+    for cls in (CrashBeforeMerge, CrashAfterMerge):
+        query = cls(wh, state).start(upload_record_stream(spark, zone, max_files_per_trigger=1))
+        try:
+            query.awaitTermination()
+        except Exception as exc:
+            assert "stopped after" in str(exc)
+        else:
+            raise AssertionError("the stream did not stop")
+    UploadStream(wh, state).run(upload_record_stream(spark, zone, max_files_per_trigger=1))
+    verdicts, landing, report = final_state(UploadStream(wh, state))
+    assert verdicts == sorted(rows_of(uploads.upload_verdicts(all_records(spark))))
+    assert len(landing) == 3
+    assert report == sorted([("Sales", "Analyst", 1, 0, 0, 0), ("Legal", None, 0, 0, 1, 0)], key=repr)
