@@ -7,7 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from hrlake.functions.hire_time import hire_time
 from hrlake.operators import reports, stamp
