@@ -91,3 +91,23 @@ def test_near_duplicate_names_and_law(spark):
         [(1, "Sales - North"), (2, "sales  - north"), (3, "Sales - North"), (4, None), (5, "Legal")], "id bigint, department string"
     )
     assert rows_of(quality.department_name_variants(departments)) == [("sales - north", 2, 3)]
+
+
+def test_profile_counts_byte_distinct_values(spark):
+    # Made-up landing rows: NULLs, an empty string, repeats and two Unicode forms of one name.
+    deps = spark.createDataFrame(
+        [(1, "Café"), (1, "Café"), (2, unicodedata.normalize("NFD", "Café")), (3, ""), (4, None)],
+        "id bigint, department string",
+    )
+    jobs_df = spark.createDataFrame([(1, None)], "id bigint, job string")
+    hires = spark.createDataFrame(
+        [(1, "a", None, None, None), (1, "a", "2021-01-01T00:00:00Z", 1, None)],
+        "id bigint, name string, datetime string, department_id bigint, job_id bigint",
+    )
+    got = {(t, c): (r, n, d) for t, c, r, n, d in rows_of(quality.landing_table_profile(deps, jobs_df, hires))}
+    assert got[("departments", "id")] == (5, 0, 4)
+    assert got[("departments", "department")] == (5, 1, 3)
+    assert got[("jobs", "job")] == (1, 1, 0)
+    assert got[("hired_employees", "name")] == (2, 0, 1)
+    assert got[("hired_employees", "job_id")] == (2, 2, 0)
+    assert len(got) == 9
