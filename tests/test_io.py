@@ -326,3 +326,16 @@ def test_snapshot_inventory_counts_versions(spark, tmp_path):
         ("jobs-2027-01-08", "jobs", dt.date(2027, 1, 8), 2, 1),
         ("jobs-2027-01-09", "jobs", dt.date(2027, 1, 9), 1, 3),
     ]
+
+
+def test_command_line_builds_reports(spark, tmp_path, capsys):
+    import json
+
+    from hrlake.__main__ import main
+
+    wh = seeded(spark, tmp_path)
+    args = ["--warehouse", wh.root, "--landing-db", wh.landing_db, "--report-db", "rdz_cli_reports"]
+    assert main(args + ["build-reports", "--tag", "<NA>"]) == 0
+    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert [json.loads(line)["report"] for line in lines] == ["rdz_new_hires_qtr", "rdz_total_hires_above_mean"]
+    assert spark.table("rdz_cli_reports.rdz_new_hires_qtr").count() == len(EXPECTED_R1)
