@@ -37,7 +37,7 @@ DOC_SCHEMA = "shard INT, doc_id BIGINT, at BIGINT, n_tokens BIGINT, ids_crc32 BI
 UNSURE = BLANK | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def compress(ids: np.ndarray, vocabulary: int, rounds: int = 5, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, vocabulary: int, rounds: int = 3, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs by new symbols: the rules (pairs, in order) and the remaining symbols.
 
     Each round takes the most frequent pairs as long as symbols below 65,536 are free.
