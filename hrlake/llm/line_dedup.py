@@ -13,17 +13,14 @@ A-Z are lower-cased. Only keys of at least `min_chars` code points count.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hrlake.llm.levels import SortedRuns, id_ranges
 from hrlake.llm.tables import packed, unpacked
-from hrlake.runtime import fresh_folder
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-RUN_SCHEMA = "h1 BIGINT, h2 BIGINT, docs BIGINT, last_doc BIGINT"
 
 
 def lines_of(text: Column) -> Column:
@@ -43,46 +40,22 @@ def key_hashes(key: Column) -> list[Column]:
 
 
 class LineRuns:
-    """Levelled sorted runs of line hashes under a folder of their own."""
+    """Levelled sorted runs of line hashes."""
 
-    def __init__(self, spark: SparkSession, min_chars: int = 40, fanout: int = 4, root: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, min_chars: int = 40, fanout: int = 4):
         self.min_chars = min_chars
-        self.fanout = fanout
-        self.root = root or fresh_folder(spark, "line-runs")
-        self.levels: list[list[str]] = [[]]
-        self.written = 0
+        self.runs = SortedRuns(spark, ["h1", "h2"], {"docs": "sum", "last_doc": "max"}, fanout)
 
     def add(self, batch: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
-        """Add one run for a batch of documents, then merge levels that are full."""
+        """Add the lines of a batch of documents."""
         long_lines = F.filter(lines_of(batch[text_col]), lambda line: F.char_length(line) >= self.min_chars)
         keys = F.array_distinct(F.transform(long_lines, line_key))
         entries = batch.select(batch[id_col].alias("doc"), F.explode(keys).alias("key")).where(F.char_length("key") >= self.min_chars)
-        run = entries.select("doc", *key_hashes(F.col("key"))).groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("last_doc"))
-        self._write(run, 0)
-
-    def _write(self, run: DataFrame, level: int) -> None:
-        path = f"{self.root}/level{level}-run{self.written}"
-        self.written += 1
-        run.sortWithinPartitions("h1", "h2").write.parquet(path)
-        if level == len(self.levels):
-            self.levels.append([])
-        self.levels[level].append(path)
-        if len(self.levels[level]) >= self.fanout:
-            full, self.levels[level] = self.levels[level], []
-            self._write(self._merged(full), level + 1)
-
-    def _merged(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], RUN_SCHEMA)
-        runs = [self.spark.read.schema(RUN_SCHEMA).parquet(p) for p in paths]
-        if len(runs) == 1:
-            return runs[0]
-        return reduce(DataFrame.unionByName, runs).groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc"))
+        self.runs.add(entries.select("doc", *key_hashes(F.col("key"))).groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("last_doc")))
 
     def repeated(self, min_docs: int) -> DataFrame:
         """Entries of lines that at least `min_docs` documents hold."""
-        return self._merged([p for level in self.levels for p in level]).where(F.col("docs") >= min_docs)
+        return self.runs.merged().where(F.col("docs") >= min_docs)
 
     def clean(self, docs: DataFrame, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Drop repeated lines from every document but the last that holds them.
@@ -118,17 +91,6 @@ class LineRuns:
         )
 
 
-def id_ranges(docs: DataFrame, batches: int, id_col: str = "doc_id") -> list[DataFrame]:
-    """Cut documents into batches by ranges of their id; null ids join the first batch."""
-    low, high = docs.agg(F.min(id_col), F.max(id_col)).first()
-    if low is None:
-        return [docs]
-    cuts = sorted({low + (high - low) * i // batches for i in range(1, batches)} - {low})
-    doc = F.col(id_col)
-    tests = [doc.isNull() | (doc < cuts[0]), *[(doc >= a) & (doc < b) for a, b in zip(cuts, cuts[1:])], doc >= cuts[-1]] if cuts else []
-    return [docs.where(test) for test in tests] or [docs]
-
-
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Index all documents batch by batch, then clean them all; see `LineRuns.clean`."""
     runs = LineRuns(docs.sparkSession, min_chars)

@@ -132,7 +132,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     share = counts[True] / sum(counts.values())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
+        held = list(batches)
+        rows = pa.Table.from_batches(held) if held else None
         good = rows["good"].to_numpy() if rows else np.zeros(0, bool)
         if good.any() and not good.all() and len(good) >= 12:
             weights, a, b = train(rows["text"], good.astype(float), share)

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from hrlake.runtime import fresh_folder
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write `df` as Parquet and let Spark drop the shuffle files of the job when it ends."""
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP, None)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(CLEANUP) if before is None else conf.set(CLEANUP, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write `df` to a new folder under the shared checkpoint folder and read it back.
 
@@ -15,7 +29,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor without repeating the work before it.
     """
     path = fresh_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
