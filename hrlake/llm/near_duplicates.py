@@ -10,9 +10,10 @@ intersection makes up 75% of the union.
    points bounds the intersection from above.
 3. Classes are brought together by keys from minimum hashes. Two that reach the
    threshold share one of the keys but for a chance below one in ten million.
-4. Under each key every class is held against the smallest one. Whatever is not
-   joined by these links is then compared with the rest under its key, so a
-   large group of near copies costs a comparison for each member, not each pair.
+4. Under each key every class is held against the smallest one, then those left
+   over against random members of the main group there. Only what is still not
+   joined is compared with all others under its keys. So a large group of near
+   copies costs a few comparisons for each member, not one for each pair.
 5. Pairs that the bound leaves are verified on their whole sets.
 """
 
@@ -72,9 +73,10 @@ def _points(text: Column) -> Column:
 
 
 def _sets(text: Column) -> Column:
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<bigint>")
     def sets(texts: pa.Array) -> pa.Array:
-        return pa.array([found.tobytes() for found in shingle_sets(texts)], pa.binary())
+        found = [np.zeros(0, np.uint64), *shingle_sets(texts)]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([len(f) for f in found]), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
 
     return sets(text)
 
@@ -89,28 +91,33 @@ def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
 
 @F.arrow_udf(BooleanType())
 def linked(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two sets, as sorted hashes, reach the threshold."""
+    """Whether two sets of distinct hashes reach the threshold."""
     out = []
     for x, y in zip(a, b):
-        x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+        x, y = x.values.to_numpy(), y.values.to_numpy()
         shared = len(np.intersect1d(x, y, assume_unique=True))
         out.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
     return pa.array(out, pa.bool_())
 
 
-def _verified(pairs: DataFrame, points: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, points: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that link."""
     for side in "ab":
         pairs = pairs.join(points.select(F.col("doc").alias(side), F.col("counts").alias(f"counts_{side}")), side)
     close = stored(pairs.where(may_link("counts_a", "counts_b")).select("a", "b"), "near-pairs")
-    wanted = close.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    chosen = texts.join(wanted, "doc", "left_semi").withColumn("set", _sets(F.col("text"))).select("doc", "set")
-    sets = stored(chosen.dropDuplicates(["doc"]), "near-sets")
     for side in "ab":
         close = close.join(sets.select(F.col("doc").alias(side), F.col("set").alias(f"set_{side}")), side)
     return close.where(linked("set_a", "set_b")).select("a", "b")
 
 
+def _open_rows(placed: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows (key, doc, n, root, home) under keys that still hold several components; home is the largest there."""
+    at = placed.join(joined, F.col("doc") == F.col("node"), "left").select("key", "doc", "n", F.coalesce("root", "doc").alias("root"))
+    groups = at.groupBy("key", "root").agg(F.count("*").alias("size"))
+    homes = groups.groupBy("key").agg(F.max_by("root", F.struct("size", "root")).alias("home"), F.count("*").alias("groups")).where("groups > 1")
+    return stored(at.join(homes.select("key", "home"), "key"), "near-open")
+
+
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, n_shingles and component_id, the smallest id that links lead to.
 
@@ -129,20 +136,34 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     posted = points.select("doc", "n", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     placed = stored(posted.join(shared.select("key", "first"), "key"), "near-keys")
+    wanted = placed.select("doc").distinct()
+    sets = stored(texts.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]).select("doc", _sets(F.col("text")).alias("set")), "near-sets")
     tried = stored(placed.where("doc > first").select(F.col("first").alias("a"), F.col("doc").alias("b")).distinct(), "near-pairs")
-    links = stored(_verified(tried, points, texts), "near-links")
-
-    # Under each key, what isn't joined to the smallest class yet meets all the others.
+    links = stored(_verified(tried, points, sets), "near-links")
+
+    # What isn't joined to the main group under its keys yet tries a random member of it under each.
+    outside = _open_rows(placed, components(links))
+    centres = outside.where("root = home").groupBy("key").agg(F.min_by("doc", F.xxhash64("doc", "key")).alias("centre"))
+    second = outside.where("root <> home").join(centres, "key").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
+    second = stored(second.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+    links = stored(links.union(_verified(second, points, sets)), "near-links")
     joined = components(links)
-    at = placed.join(joined, F.col("doc") == F.col("node"), "left").select("key", "doc", "n", F.coalesce("root", "doc").alias("root"))
-    split = at.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key", "low")
-    open_rows = stored(at.join(split, "key"), "near-open")
-    left, right = open_rows.where("root > low").select("key", "doc", "n", "root"), open_rows.select("key", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root"))
-    sizes_fit = (100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m")) & (F.col("root") != F.col("other_root"))
-    more = left.join(right, "key").where(sizes_fit).select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
-    more = stored(more.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-    if not more.isEmpty():
-        joined = components(links.union(_verified(more, points, texts)))
+
+    # The few that are left meet all others under their keys. Shingles that no other
+    # document there has can't be shared, which rules most of these pairs out at once.
+    outside = _open_rows(placed, joined)
+    seen = sets.join(outside.select("doc").distinct(), "doc", "left_semi").select("doc", F.explode("set").alias("shingle"))
+    single = seen.groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("times")).where("times = 1")
+    own = single.groupBy(F.col("doc").alias("owner")).agg(F.count("*").alias("own"))
+    outside = stored(outside.join(own, F.col("doc") == F.col("owner"), "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))), "near-open")
+    others = outside.select("key", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("common").alias("other_common"), F.col("root").alias("other_root"))
+    most = F.least("common", "other_common")
+    apart = (100 * most >= PERCENT * (F.col("n") + F.col("m") - most)) & (F.col("root") != F.col("other_root"))
+    left = outside.where((F.col("root") != F.col("home")) & (100 * F.col("common") >= PERCENT * F.col("n")))
+    third = left.join(others, "key").where(apart).select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    third = stored(third.join(tried.union(second), ["a", "b"], "left_anti"), "near-pairs")
+    if not third.isEmpty():
+        joined = components(links.union(_verified(third, points, sets)))
     found = members.join(joined.withColumnRenamed("root", "top"), F.col("root") == F.col("node"), "left")
     return found.select(F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("top", "root").alias("component_id"))
 
