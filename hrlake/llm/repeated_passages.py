@@ -29,6 +29,7 @@ from hrlake.llm.text_bytes import BASE, SpanHasher, slices, spread
 
 LENGTH = 400
 ANCHOR = 200
+ROWS_AT_ONCE = 1000  # of surroundings compared together, which bounds a task's memory
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -103,9 +104,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(row[owner[new]], pa.int64()), pa.array(start[new], pa.int64()), pa.array(start[last], pa.int64())], ["row", "first", "last"])
 
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in (part.slice(i, ROWS_AT_ONCE) for part in batches for i in range(0, len(part), ROWS_AT_ONCE)):
         names = batch["anchor"].to_numpy()
         # All rows of an anchor are compared together; the last one may go on in the next batch.
         cut = int(np.searchsorted(names == names[-1], True))
