@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field after its leading comma: a whole quoted field (ending at a comma or
-# the end of the record) or any run of non-comma characters.
-_FIELD = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-_INTEGER = r"^[+-]?[0-9]+$"
+# A field after its leading comma: anything up to the next comma outside quotes.
+# A quote that is never closed is an ordinary character. The repeats give
+# nothing back (`++`, `*+`), so fields of any length need no stack.
+_FIELD = r',((?:[^,"]++|"[^"]*+"|")*+)'
+_QUOTED = r'\A"(?:[^"]|"")*+"\z'
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def record_body(record: Column) -> Column:

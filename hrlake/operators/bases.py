@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hrlake.functions.hire_time import hire_time
 
 
-def _named_departments(departments: DataFrame) -> DataFrame:
+def named_departments(departments: DataFrame) -> DataFrame:
     return departments.select(F.col("id").alias("_dept_key"), "department").where(
         F.col("department").isNotNull()
     )
@@ -39,7 +39,7 @@ def hire_details(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> D
         "department_id",
         "job_id",
     )
-    d = _named_departments(departments)
+    d = named_departments(departments)
     j = jobs.select(F.col("id").alias("_job_key"), "job")
     return (
         h.join(d, h["department_id"] == d["_dept_key"], "inner")
@@ -59,7 +59,7 @@ def hire_details_by_department_id(hires: DataFrame, departments: DataFrame, jobs
         "department_id",
         "job_id",
     )
-    d = _named_departments(departments)
+    d = named_departments(departments)
     j = jobs.select(F.col("id").alias("_job_key"), "job")
     return (
         h.join(d, h["department_id"] == d["_dept_key"], "inner")
@@ -82,7 +82,7 @@ def department_hire_base(hires: DataFrame, departments: DataFrame) -> DataFrame:
         hire_time("datetime").alias("hire_date"),
         F.col("department_id").alias("dept_id"),
     ).distinct()
-    d = _named_departments(departments).distinct()
+    d = named_departments(departments).distinct()
     return h.join(d, h["dept_id"] == d["_dept_key"], "inner").select("hire_id", "hire_date", "dept_id", "department")
 
 

@@ -17,14 +17,14 @@ second, small shuffle. No Python runs in these plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrlake.functions.hire_time import hire_month, hire_quarter, hire_year
+from hrlake.functions.hire_time import hire_month, hire_quarter, hire_time, hire_year
 from hrlake.operators.bases import (
-    department_hire_base,
     hire_details,
     hire_details_by_department_id,
+    named_departments,
 )
 
 DEFAULT_YEAR = 2021
@@ -89,56 +89,69 @@ def hires_per_quarter_by_department_id(
     )
 
 
+def _hires_per_id(hires: DataFrame, **counts: Column) -> DataFrame:
+    """Counts of base hires per department id, before any join.
+
+    Hires are counted where they lie, so a department with a large part of all
+    hires reaches the join with its names as a single row.
+    """
+    base = hires.select(
+        F.col("id").alias("hire_id"), hire_time("datetime").alias("hire_date"), F.col("department_id").alias("dept_id")
+    ).distinct()
+    return base.groupBy("dept_id").agg(*[count.alias(name) for name, count in counts.items()])
+
+
+def _department_names(departments: DataFrame) -> DataFrame:
+    """Distinct named listings: dept_id and department."""
+    return named_departments(departments).distinct().select(F.col("_dept_key").alias("dept_id"), "department")
+
+
+def _in_year(year: int) -> Column:
+    return F.count(F.when(hire_year("hire_date") == F.lit(year), 1))
+
+
 def department_hires_in_year(hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Base hires per department id in `year`: the report's `mean_hires`."""
-    base = department_hire_base(hires, departments)
-    return (
-        base.where(hire_year("hire_date") == F.lit(year))
-        .groupBy("dept_id")
-        .agg(F.count("hire_id").alias("mean_hires"))
-    )
+    """Base hires per department id in `year`: the report's `mean_hires`. Each name of an id counts its hires."""
+    names = _department_names(departments).groupBy("dept_id").agg(F.count(F.lit(1)).alias("names"))
+    counts = _hires_per_id(hires, in_year=_in_year(year)).where("in_year > 0")
+    return counts.join(names, "dept_id").select("dept_id", (F.col("in_year") * F.col("names")).alias("mean_hires"))
 
 
 def department_hires_total(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """All-time base hires per (dept_id, department), undated hires included."""
-    base = department_hire_base(hires, departments)
-    return base.groupBy("dept_id", "department").agg(F.count("hire_id").alias("total_hires"))
+    counts = _hires_per_id(hires, total_hires=F.count(F.lit(1)))
+    return counts.join(_department_names(departments), "dept_id").select("dept_id", "department", "total_hires")
 
 
 def department_hire_breakdown(hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per (dept_id, department): total_hires split into in_year, other_years, undated."""
-    base = department_hire_base(hires, departments)
-    y = hire_year("hire_date")
-    return base.groupBy("dept_id", "department").agg(
-        F.count("hire_id").alias("total_hires"),
-        F.count(F.when(y == F.lit(year), 1)).alias("in_year"),
-        F.count(F.when(y != F.lit(year), 1)).alias("other_years"),
-        F.count(F.when(F.col("hire_date").isNull(), 1)).alias("undated"),
+    counts = _hires_per_id(
+        hires,
+        total_hires=F.count(F.lit(1)),
+        in_year=_in_year(year),
+        other_years=F.count(F.when(hire_year("hire_date") != F.lit(year), 1)),
+        undated=F.count(F.when(F.col("hire_date").isNull(), 1)),
     )
+    named = counts.join(_department_names(departments), "dept_id")
+    return named.select("dept_id", "department", "total_hires", "in_year", "other_years", "undated")
 
 
 def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Departments whose all-time hires exceed their own hires in `year`.
 
-    Reproduces the stored report: `mean_hires` is the dept id's count in
-    `year` summed over all its names, `total_hires` is per (id, name). Both
-    counts come from one aggregation of the base, so the base is read once.
+    `total_hires` is the id's count for each of its names; `mean_hires` is its
+    count in `year` times the number of its names.
     """
-    base = department_hire_base(hires, departments)
-    counts = base.groupBy("dept_id", "department").agg(
-        F.count("hire_id").alias("total_hires"),
-        F.count(F.when(hire_year("hire_date") == F.lit(year), 1)).alias("_in_year"),
-    )
-    # Per-id sums of a small aggregate, joined back on the id: no task ever
-    # holds all names of one id, and a hot id is split by adaptive execution.
-    per_id = (
-        counts.groupBy(F.col("dept_id").alias("_id"))
-        .agg(F.sum("_in_year").alias("mean_hires"))
-        .where(F.col("mean_hires") > 0)
+    names = _department_names(departments)
+    listed = names.groupBy("dept_id").agg(F.count(F.lit(1)).alias("names"))
+    counts = _hires_per_id(hires, total_hires=F.count(F.lit(1)), in_year=_in_year(year)).where("in_year > 0")
+    above = (
+        counts.join(listed, "dept_id")
+        .withColumn("mean_hires", F.col("in_year") * F.col("names"))
+        .where("total_hires > mean_hires")
     )
     return (
-        counts.join(per_id, counts["dept_id"] == per_id["_id"])
-        .where(F.col("total_hires") > F.col("mean_hires"))
+        above.join(names, "dept_id")
         .select("dept_id", "department", "total_hires", "mean_hires")
         .orderBy(F.col("total_hires").desc(), "dept_id", F.col("department").asc_nulls_first())
     )
@@ -147,13 +160,9 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
 def department_yearly_hires(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """Hires per (dept_id, year): distinct (hire id, hire time) pairs, so an id
     listed under two names does not count a hire twice."""
-    base = department_hire_base(_dated(hires), departments)
-    return (
-        base.select("dept_id", hire_year("hire_date").alias("year"), "hire_id", "hire_date")
-        .distinct()
-        .groupBy("dept_id", "year")
-        .agg(F.count("hire_id").alias("hires"))
-    )
+    base = _dated(hires).select("id", hire_time("datetime").alias("hire_date"), F.col("department_id").alias("dept_id"))
+    counts = base.distinct().groupBy("dept_id", hire_year("hire_date").alias("year")).agg(F.count(F.lit(1)).alias("hires"))
+    return counts.join(_department_names(departments).select("dept_id"), "dept_id", "left_semi")
 
 
 def department_year_over_year(hires: DataFrame, departments: DataFrame) -> DataFrame:

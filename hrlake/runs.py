@@ -281,6 +281,9 @@ def backup_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Back up the three landing tables to dated Avro snapshots; describe each."""
     tables = {obj: read_landing(spark, folder, obj) for obj in LANDING_OBJECTS}
     outcomes = jobs.backup_tables(tables, fresh_folder(spark, "snapshots"))
+    failed = [f"{o.table_name}: {o.error}" for o in outcomes if o.error]
+    if failed:
+        raise RuntimeError("backup failed for " + "; ".join(failed))
     return spark.createDataFrame(
         [(o.table_name, o.snapshot, o.row_count, o.column_count) for o in outcomes],
         "table_name string, snapshot string, row_count bigint, column_count bigint",

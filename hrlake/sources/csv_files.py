@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Never present in data: makes only unquoted empty fields NULL.
-NO_NULL_TOKEN = "\u0001"
+# No field equals this text, so only unquoted empty fields are NULL.
+NO_NULL_TOKEN = "\u0001no value is written like this\u0001"
 
 TYPED_READ_OPTIONS = {
     "header": "false",
@@ -36,6 +36,9 @@ TYPED_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Only the first line a task writes is a header, so a task must not start a second file.
+ONE_FILE_PER_TASK = {"lineSep": "\n", "maxRecordsPerFile": 0}
+
 # A field is quoted when it holds a comma, a quote, a line break, or white
 # space at either end; the empty string is always quoted ("").
 _NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
@@ -84,7 +87,7 @@ def write_header_csv(df: DataFrame, path: str) -> str:
     line = F.concat_ws(",", *[csv_field(f.name, f.dataType) for f in df.schema.fields])
     first_of_task = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     value = F.when(first_of_task, F.concat(F.lit(header + "\n"), line)).otherwise(line)
-    df.select(value.alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
+    df.select(value.alias("value")).write.mode("errorifexists").options(**ONE_FILE_PER_TASK).text(path)
     return path
 
 

@@ -3,9 +3,8 @@ stream of upload records.
 
 Records arrive in delivery order; the records of one upload may come in any
 order and over several micro-batches, and rows captured twice arrive twice.
-The stream removes copies with a watermark-bounded de-duplication on
-(file_name, record_no, uploaded_at): copies share their delivery time, so
-state for an upload is dropped once the watermark has passed it.
+Each micro-batch drops the records that earlier ones staged for the same
+uploads, so copies count once and a record is never too late.
 
 Each micro-batch (in `foreachBatch`):
 
@@ -68,12 +67,11 @@ def upload_record_stream(spark: SparkSession, path: str, max_files_per_trigger:
 class UploadStream:
     """The streaming upload processor for one warehouse."""
 
-    def __init__(self, wh: Warehouse, state_root: str, year: int = DEFAULT_YEAR, watermark: str = "7 days"):
+    def __init__(self, wh: Warehouse, state_root: str, year: int = DEFAULT_YEAR):
         self.wh = wh
         self.spark = wh.spark
         self.state = state_root.rstrip("/")
         self.year = year
-        self.watermark = watermark
         self._finishing = False
 
     @property
@@ -87,10 +85,7 @@ class UploadStream:
     # stream ----------------------------------------------------------------
 
     def start(self, records: DataFrame, available_now: bool = True) -> StreamingQuery:
-        deduped = records.withWatermark("uploaded_at", self.watermark).dropDuplicates(
-            ["file_name", "record_no", "uploaded_at"]
-        )
-        writer = deduped.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
+        writer = records.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
@@ -102,7 +97,7 @@ class UploadStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = (
-            with_fields(batch.dropDuplicates(["file_name", "record_no"]))
+            with_fields(self._new_records(batch, batch_id))
             .withColumn("problem", record_problem())
             .select("upload_id", "object", "uploaded_at", "file_name", "record_no", "_vals", "problem")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -118,6 +113,20 @@ class UploadStream:
             checked.unpersist()
         self.refresh()
 
+    def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's records that no earlier batch staged, each once, however late they come.
+
+        Only the staged uploads that the batch touches are read. What the same
+        batch staged before a restart doesn't count as earlier.
+        """
+        records = batch.dropDuplicates(["file_name", "record_no"])
+        if not self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
+            return records
+        touched = [row[0] for row in batch.select("upload_id").distinct().collect()]
+        staged = self.spark.read.parquet(self.staging).where(F.col("upload_id").isin(touched))
+        earlier = staged.where(F.col("batch_id") < batch_id).select("file_name", "record_no")
+        return records.join(earlier, ["file_name", "record_no"], "left_anti")
+
     def _merge_file_counts(self, batch_counts: DataFrame, batch_id: int) -> None:
         """Add one micro-batch's per-file counts to the file-count table, once.
 
@@ -172,17 +181,18 @@ class UploadStream:
     def verdict_table(self) -> DataFrame:
         return self.wh.table(self.wh.landing_db, VERDICTS_TABLE)
 
-    def _sources(self) -> dict[str, int]:
-        """Upload each landing table was last replaced from, kept as a table property."""
-        out = {}
-        for obj in LANDING_OBJECTS:
-            if self.wh.exists(self.wh.landing_db, obj):
-                rows = self.spark.sql(
-                    f"SHOW TBLPROPERTIES {self.wh.qualified(self.wh.landing_db, obj)} ('{SOURCE_PROPERTY}')"
-                ).collect()
-                if rows and rows[0]["value"].isdigit():
-                    out[obj] = int(rows[0]["value"])
-        return out
+    def _source(self, db: str, table: str) -> str | None:
+        """What a table was last built from, kept as a table property."""
+        if not self.wh.exists(db, table):
+            return None
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.wh.qualified(db, table)} ('{SOURCE_PROPERTY}')").collect()
+        found = rows[0]["value"] if rows else ""
+        return found if found.startswith("upload ") else None
+
+    def _set_source(self, db: str, table: str, source: str) -> None:
+        self.spark.sql(
+            f"ALTER TABLE {self.wh.qualified(db, table)} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')"
+        )
 
     def refresh(self) -> None:
         if not self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
@@ -190,11 +200,10 @@ class UploadStream:
         self.wh.replace_rows(self.wh.landing_db, VERDICTS_TABLE, self.verdicts())
         # One row per upload: what the decisions below need.
         verdicts = (
-            self.verdict_table().select("upload_id", "object", "uploaded_at", "loadable").collect()
+            self.verdict_table().select("upload_id", "object", "uploaded_at", "records", "loadable").collect()
         )
         latest_at = max(v["uploaded_at"] for v in verdicts)
-        sources = self._sources()
-        changed = False
+        sources = {obj: self._source(self.wh.landing_db, obj) for obj in LANDING_OBJECTS}
         for obj in LANDING_OBJECTS:
             ready = [
                 v
@@ -204,7 +213,9 @@ class UploadStream:
             if not ready:
                 continue
             best = max(ready, key=lambda v: (v["uploaded_at"], v["upload_id"]))
-            if sources.get(obj) == best["upload_id"]:
+            # A record that comes after its upload was loaded changes the count, so the upload loads again.
+            source = f"upload {best['upload_id']} with {best['records']} records"
+            if sources[obj] == source:
                 continue
             staged = (
                 self.spark.read.parquet(self.staging)
@@ -212,12 +223,10 @@ class UploadStream:
                 .dropDuplicates(["file_name", "record_no"])
             )
             self.wh.put_landing(obj, typed_rows(staged, obj))
-            self.spark.sql(
-                f"ALTER TABLE {self.wh.qualified(self.wh.landing_db, obj)} "
-                f"SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{best['upload_id']}')"
-            )
-            sources[obj] = best["upload_id"]
-            changed = True
-        if changed:
-            if all(obj in sources for obj in LANDING_OBJECTS):
-                jobs.build_report(self.wh, REPORT, self.year)
+            self._set_source(self.wh.landing_db, obj, source)
+            sources[obj] = source
+        # The report follows its sources even if an earlier run stopped between the two.
+        built_from = "; ".join(str(sources[obj]) for obj in LANDING_OBJECTS)
+        if all(sources.values()) and self._source(self.wh.report_db, REPORT) != built_from:
+            jobs.build_report(self.wh, REPORT, self.year)
+            self._set_source(self.wh.report_db, REPORT, built_from)
