@@ -1,16 +1,15 @@
-"""Feed distinct words to a tokenizer in large batches, one encoder per worker process."""
+"""Feed distinct words to a tokenizer in large batches, and keep encoders between tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from hrlake.llm.text_bytes import PieceEncoder
-
 WORDS_PER_TEXT = 2000
-_encoders: dict[str, PieceEncoder] = {}
+_kept: dict[str, Any] = {}
 
 
 def encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
@@ -39,9 +38,9 @@ def encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> list[list[int]]:
     return out
 
 
-def worker_encoder(key: str, make: Callable[[], Callable[[list[str]], list[list[int]]]]) -> PieceEncoder:
-    """This worker's encoder for `key`, kept between tasks so that words are encoded once."""
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = PieceEncoder(make())
-    return _encoders[key]
+def kept_by_worker(key: str, make: Callable[[], Any]) -> Any:
+    """What `make` returns, kept between the tasks of this worker, so that it is built and words are encoded once."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]

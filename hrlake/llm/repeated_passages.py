@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hrlake.llm.levels import SortedRuns, id_ranges
 from hrlake.llm.tables import stored
-from hrlake.llm.text_bytes import BASE, SpanHasher, slices, spread
+from hrlake.llm.text_bytes import BASE, SLICE_BYTES, SpanHasher, slices, spread
 
 LENGTH = 400
 ANCHOR = 200
@@ -67,7 +67,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = 0
-        for data, offsets in slices(batch.column(1)):
+        for data, offsets in slices(batch.column(1), SLICE_BYTES // 2):
             first, last, anchor, around = anchors(data, offsets)
             doc = np.searchsorted(offsets, first, "right") - 1
             rows = batch.column(0).to_numpy()[at + doc]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hrlake.llm.piece_batches import encode_pieces, worker_encoder
+from hrlake.llm.piece_batches import encode_pieces, kept_by_worker
 from hrlake.llm.sentencepiece_model import BYTE, CONTROL, MARK, PieceModel, build_tokenizer, crosses_words, read_model
 from hrlake.llm.text_bytes import PieceEncoder, slices, spread
 
@@ -37,7 +37,7 @@ class Codec:
         self.tokenizer = build_tokenizer(self.model)
         self.by_word = not (self.model.charsmap or self.model.trim_spaces or crosses_words(self.model))
         parts = build_tokenizer(self.model, whole_texts=False)
-        self.words: PieceEncoder | None = worker_encoder(hashlib.sha256(model_file).hexdigest(), lambda: lambda p: encode_pieces(parts, p)) if self.by_word else None
+        self.words: PieceEncoder | None = PieceEncoder(lambda pieces: encode_pieces(parts, pieces)) if self.by_word else None
         spelled = [b"" if kind == CONTROL else bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARK, " ").encode() for text, _, kind in self.model.pieces]
         self.sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -70,12 +70,16 @@ class Codec:
         return text[1:] if self.model.add_prefix and text[:1] == b" " else text
 
 
+def worker_codec(model_file: bytes) -> Codec:
+    return kept_by_worker(hashlib.sha256(model_file).hexdigest(), lambda: Codec(model_file))
+
+
 def encode_column(model_file: bytes, text: Column) -> Column:
     """The ids of each text as an array; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(model_file)
+        codec = worker_codec(model_file)
         for batch in batches:
             found, begins, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
             for data, offsets in slices(batch):
@@ -93,7 +97,7 @@ def decode_column(model_file: bytes, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(model_file)
+        codec = worker_codec(model_file)
         for batch in batches:
             yield pa.array([None if row is None or not row.is_valid else codec.decode(row.values.to_numpy()).decode(errors="replace") for row in batch], pa.string())
 

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hrlake.llm.piece_batches import encode_pieces, worker_encoder
-from hrlake.llm.text_bytes import BLANK, slices, spread
+from hrlake.llm.piece_batches import encode_pieces, kept_by_worker
+from hrlake.llm.text_bytes import BLANK, PieceEncoder, slices
 from hrlake.runtime import fresh_folder
 
 BLOCK_IDS = 1_000_000
@@ -135,10 +135,12 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
     key = hashlib.sha256(tokenizer_json.encode()).hexdigest()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        vocabulary = tokenizer.get_vocab_size()
-        encoder = worker_encoder(key, lambda: lambda pieces: encode_pieces(tokenizer, pieces))
+        def build() -> tuple[int, PieceEncoder]:
+            tokenizer = Tokenizer.from_str(shared.value)
+            tokenizer.encode_special_tokens = True
+            return tokenizer.get_vocab_size(), PieceEncoder(lambda pieces: encode_pieces(tokenizer, pieces))
+
+        vocabulary, encoder = kept_by_worker(key, build)
         shard, first = TaskContext.get().partitionId(), 0
         ids, sizes, names = [], [], []
         for batch in batches:
