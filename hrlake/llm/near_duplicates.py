@@ -5,9 +5,11 @@ with fewer words, the whole sequence is one). Two documents link when the
 intersection makes up 75% of the union.
 
 1. Equal sets are one class, so any number of exact copies costs one entry.
-2. Every class becomes a point: its shingles are hashed into 64 groups, and the
+2. Every class becomes a point: its shingles are hashed into 2048 groups, and the
    coordinates are the groups' counts. The sum of the smaller coordinates of two
-   points bounds the intersection from above.
+   points bounds the intersection from above. As that sum is half of what both
+   sizes leave after the differences, one bit of each count is enough: where the
+   bits differ, the counts differ by at least one.
 3. Classes are brought together by keys from minimum hashes. Two that reach the
    threshold share one of the keys but for a chance below one in ten million.
 4. Under each key every class is held against the smallest one, then those left
@@ -33,7 +35,7 @@ from hrlake.llm.tables import packed, stored, unpacked
 from hrlake.llm.text_bytes import BASE, mixed, shingle_sets
 
 PERCENT = 75
-GROUPS = 64
+GROUPS = 2048
 BANDS, ROWS = 60, 5
 MOST_VALUES = 1 << 20  # hash values held at once
 _seeds = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASE))
@@ -53,21 +55,23 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def _points(text: Column) -> Column:
-    """Size, 128-bit digest, group counts and band keys of each text's set; no keys for an empty set."""
+    """Size, 128-bit digest, odd group counts as bits, and band keys of each text's set; no keys for an empty set."""
 
-    @F.arrow_udf("struct<n:bigint,digest:binary,counts:binary,keys:array<bigint>>")
+    @F.arrow_udf("struct<n:bigint,digest:binary,odd:array<bigint>,keys:array<bigint>>")
     def points(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, digests, counts, keys = [], [], [], [np.zeros(0, np.int64)]
+            sizes, digests, odd, keys = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for found in shingle_sets(batch):
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-                counts.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                counts = np.bincount((found % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+                odd.append(np.packbits((counts % 2).astype(bool), bitorder="little").view(np.int64))
                 if len(found):
                     keys.append(band_keys(found))
             ends = np.append(0, np.cumsum(np.array(sizes, np.int64) > 0) * BANDS)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))
-            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(counts, pa.binary()), lists], ["n", "digest", "counts", "keys"])
+            bits = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * (GROUPS // 64), pa.int32()), pa.array(np.concatenate(odd)))
+            yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), bits, lists], ["n", "digest", "odd", "keys"])
 
     return points(text)
 
@@ -81,12 +85,10 @@ def _sets(text: Column) -> Column:
     return sets(text)
 
 
-@F.arrow_udf(BooleanType())
-def may_link(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether the bound from two points' group counts reaches the threshold."""
-    x, y = (np.frombuffer(b"".join(v.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for v in (a, b))
-    bound = np.minimum(x, y).sum(axis=1)
-    return pa.array(100 * bound >= PERCENT * (x.sum(axis=1) + y.sum(axis=1) - bound))
+def may_link(n: Column, odd: Column, m: Column, other_odd: Column) -> Column:
+    """Whether two points, given by size and odd counts, can belong to sets that reach the threshold."""
+    differing = sum(F.bit_count(odd[i].bitwiseXOR(other_odd[i])) for i in range(GROUPS // 64))
+    return (100 - PERCENT) * (n + m) >= (100 + PERCENT) * F.greatest(differing.cast("long"), F.abs(n - m))
 
 
 @F.arrow_udf(BooleanType())
@@ -103,8 +105,8 @@ def linked(a: pa.Array, b: pa.Array) -> pa.Array:
 def _verified(pairs: DataFrame, points: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that link."""
     for side in "ab":
-        pairs = pairs.join(points.select(F.col("doc").alias(side), F.col("counts").alias(f"counts_{side}")), side)
-    close = stored(pairs.where(may_link("counts_a", "counts_b")).select("a", "b"), "near-pairs")
+        pairs = pairs.join(points.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("odd").alias(f"odd_{side}")), side)
+    close = stored(pairs.where(may_link(*map(F.col, ["n_a", "odd_a", "n_b", "odd_b"]))).select("a", "b"), "near-pairs")
     for side in "ab":
         close = close.join(sets.select(F.col("doc").alias(side), F.col("set").alias(f"set_{side}")), side)
     return close.where(linked("set_a", "set_b")).select("a", "b")
@@ -155,12 +157,13 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     seen = sets.join(outside.select("doc").distinct(), "doc", "left_semi").select("doc", F.explode("set").alias("shingle"))
     single = seen.groupBy("shingle").agg(F.min("doc").alias("doc"), F.count("*").alias("times")).where("times = 1")
     own = single.groupBy(F.col("doc").alias("owner")).agg(F.count("*").alias("own"))
-    outside = stored(outside.join(own, F.col("doc") == F.col("owner"), "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))), "near-open")
-    others = outside.select("key", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("common").alias("other_common"), F.col("root").alias("other_root"))
+    outside = outside.join(own, F.col("doc") == F.col("owner"), "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0)))
+    outside = stored(outside.where(100 * F.col("common") >= PERCENT * F.col("n")).join(points.select("doc", "odd"), "doc"), "near-open")
+    others = outside.select("key", F.col("doc").alias("other"), F.col("n").alias("m"), F.col("common").alias("other_common"), F.col("odd").alias("other_odd"), F.col("root").alias("other_root"))
     most = F.least("common", "other_common")
     apart = (100 * most >= PERCENT * (F.col("n") + F.col("m") - most)) & (F.col("root") != F.col("other_root"))
-    left = outside.where((F.col("root") != F.col("home")) & (100 * F.col("common") >= PERCENT * F.col("n")))
-    third = left.join(others, "key").where(apart).select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
+    near = may_link(*map(F.col, ["n", "odd", "m", "other_odd"]))
+    third = outside.where("root <> home").join(others, "key").where(apart & near).select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
     third = stored(third.join(tried.union(second), ["a", "b"], "left_anti"), "near-pairs")
     if not third.isEmpty():
         joined = components(links.union(_verified(third, points, sets)))
