@@ -10,6 +10,10 @@ load therefore never touches the old rows, a rerun gives the same table, and
 no file is ever deleted; earlier versions stay for rollback. Readers see the
 switch as one catalog update. Appends add files to the current version
 through Spark's commit protocol, so a failed append adds nothing.
+
+The folders alone are enough to open a warehouse: a table that the session's
+catalog doesn't list is registered from its newest complete version. So jobs
+may run as separate processes without a shared metastore.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.runtime import fresh_folder, run_id
 from hrlake.schemas import LANDING_FIELDS, required_check, struct_type
+from hrlake.sources.avro import latest_version
 
 LANDING_DB = "sdz"
 REPORT_DB = "rdz"
@@ -75,9 +80,20 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{db}.db/{table}/{_version()}"
 
     def exists(self, db: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{db}.{table}")
+        return self.spark.catalog.tableExists(f"{db}.{table}") or self._register(db, table)
+
+    def _register(self, db: str, table: str) -> bool:
+        """List a table that another process wrote in this session's catalog; False if there is none."""
+        try:
+            path = latest_version(self.spark, f"{self.root.rstrip('/')}/{db}.db", table)
+        except FileNotFoundError:
+            return False
+        self.ensure_database(db)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(db, table)} USING parquet LOCATION '{path}'")
+        return True
 
     def table(self, db: str, table: str) -> DataFrame:
+        self.exists(db, table)
         return self.spark.table(self.qualified(db, table))
 
     def row_count(self, db: str, table: str) -> int:
@@ -99,9 +115,11 @@ class Warehouse:
         if self.exists(db, table):
             return
         schema = struct_type(fields)
+        path = self._new_location(db, table)
+        self.spark.createDataFrame([], schema).write.parquet(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(db, table)} ({_ddl_columns(schema)}) "
-            f"USING parquet LOCATION '{self._new_location(db, table)}'"
+            f"USING parquet LOCATION '{path}'"
         )
 
     def replace_rows(self, db: str, table: str, df: DataFrame) -> str:

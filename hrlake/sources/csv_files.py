@@ -31,6 +31,8 @@ TYPED_READ_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    # Every field is parsed whatever a plan reads, so even a count fails on a misfit record.
+    "columnPruning": "false",
     "nullValue": NO_NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -7,9 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from hrlake.operators import reports, uploads
+from hrlake.plans import jobs
 from hrlake.plans.warehouse import Warehouse
-from hrlake.runtime import fresh_folder
+from hrlake.runtime import fresh_folder, run_id
 from hrlake.streaming.upload_stream import UploadStream, upload_record_stream
 from tests.helpers import rows_of
 
@@ -127,3 +130,27 @@ def test_stream_survives_crashes_inside_a_batch(spark):
     assert verdicts == sorted(rows_of(uploads.upload_verdicts(all_records(spark))))
     assert len(landing) == 3
     assert report == sorted([("Sales", "Analyst", 1, 0, 0, 0), ("Legal", None, 0, 0, 1, 0)], key=repr)
+
+
+def test_late_record_and_a_stop_before_the_report(spark, monkeypatch):
+    """A record that comes after its upload was loaded still counts, and a stop leaves no stale report."""
+    wh = Warehouse.fresh(spark, report_db=f"rdz_{run_id()}")
+    state = fresh_folder(spark, "stream-state")
+    late = spark.createDataFrame(ARRIVALS[3], SCHEMA)
+    for i, rows in enumerate([ARRIVALS[0] + ARRIVALS[1], ARRIVALS[2], ARRIVALS[5]]):
+        UploadStream(wh, state).process_batch(spark.createDataFrame(rows, SCHEMA), i)
+    assert [r.id for r in wh.landing("hired_employees").collect()] == [2]
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "build_report", stop)
+        with pytest.raises(KeyboardInterrupt):
+            UploadStream(wh, state).process_batch(late, 3)
+    restarted = UploadStream(wh, state)
+    restarted.process_batch(late, 3)
+    assert {r.upload_id: r.records for r in restarted.verdict_table().collect()}[31] == 2
+    assert sorted(r.id for r in wh.landing("hired_employees").collect()) == [1, 2]
+    # The first job has a name, the second none.
+    assert {(r.department, r.job) for r in wh.table(wh.report_db, "rdz_new_hires_qtr").collect()} == {("Sales", "Analyst"), ("Sales", None)}
