@@ -36,7 +36,7 @@ from hrlake.llm.text_bytes import BASE, mixed, shingle_sets
 
 PERCENT = 75
 GROUPS = 2048
-BANDS, ROWS = 60, 5
+BANDS, ROWS = 43, 4
 MOST_VALUES = 1 << 20  # hash values held at once
 _seeds = mixed(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(BASE))
 FLIPS, FACTORS = _seeds[: BANDS * ROWS], _seeds[BANDS * ROWS :] | np.uint64(1)
@@ -107,6 +107,9 @@ def _verified(pairs: DataFrame, points: DataFrame, sets: DataFrame) -> DataFrame
     for side in "ab":
         pairs = pairs.join(points.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("odd").alias(f"odd_{side}")), side)
     close = stored(pairs.where(may_link(*map(F.col, ["n_a", "odd_a", "n_b", "odd_b"]))).select("a", "b"), "near-pairs")
+    # Only sets that a pair needs are moved.
+    used = close.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    sets = sets.join(used, "doc", "left_semi")
     for side in "ab":
         close = close.join(sets.select(F.col("doc").alias(side), F.col("set").alias(f"set_{side}")), side)
     return close.where(linked("set_a", "set_b")).select("a", "b")
@@ -128,12 +131,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     stands for it when it is compared with other documents.
     """
     texts = docs.select(docs[id_col].alias("doc"), docs[text_col].alias("text"))
-    sketched = stored(texts.withColumn("p", _points(F.col("text"))).select("doc", "p.*"), "near-points")
+    sketched = texts.withColumn("p", _points(F.col("text"))).select(F.monotonically_increasing_id().alias("row"), "doc", "p.*")
+    sketched = stored(sketched, "near-points")
     # One row per class of equal sets, named by its smallest id.
-    classes = sketched.where("n > 0").groupBy("digest").agg(F.min("doc").alias("root"))
-    members = stored(sketched.select("doc", "n", "digest").join(classes, "digest", "left").select("doc", "n", F.coalesce("root", "doc").alias("root")), "near-classes")
-    points = sketched.join(members.where("doc = root and n > 0").select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    points = stored(points, "near-classes")
+    classes = sketched.where("n > 0").groupBy("digest").agg(F.min(F.struct("doc", "row")).alias("least"))
+    classes = stored(classes.select("digest", F.col("least.doc").alias("root"), F.col("least.row").alias("row")), "near-roots")
+    members = stored(sketched.select("doc", "n", "digest").join(classes.drop("row"), "digest", "left").select("doc", "n", F.coalesce("root", "doc").alias("root")), "near-classes")
+    named = classes.groupBy("root").agg(F.min("row").alias("row"))
+    points = stored(sketched.join(named.select("row"), "row", "left_semi").drop("row"), "near-classes")
 
     posted = points.select("doc", "n", F.explode("keys").alias("key"))
     shared = posted.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
