@@ -1,6 +1,7 @@
 """Approximate per-department statistics over all hire rows.
 
-These use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
+These use Spark's mergeable sketches (HyperLogLog, which starts as a short list
+for small departments, and the Greenwald-Khanna
 quantile summary), so each task summarizes its rows and only small sketches
 are shuffled, however many rows one department holds.
 """
@@ -12,20 +13,19 @@ from pyspark.sql import functions as F
 
 from hrlake.functions.hire_time import hire_time
 
-# HyperLogLog++ relative standard deviation: 1% keeps large counts within 5%
-# at five standard deviations and small counts (linear counting) within 2.
-DISTINCT_RSD = 0.01
+# 2^14 registers: a relative standard error below 1%. Small counts are almost exact.
+LOG_REGISTERS = 14
 
 # Quantile-summary accuracy: rank error at most n / accuracy.
 MEDIAN_ACCURACY = 10_000
 
 
-def approx_distinct_hires_per_department(hires: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_hires_per_department(hires: DataFrame, log_registers: int = LOG_REGISTERS) -> DataFrame:
     """Estimated distinct employee ids per non-NULL department_id, all years."""
     return (
         hires.where(F.col("department_id").isNotNull())
         .groupBy("department_id")
-        .agg(F.approx_count_distinct("id", rsd=rsd).cast("bigint").alias("employees"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(log_registers))).cast("bigint").alias("employees"))
     )
 
 

@@ -9,6 +9,8 @@ of the rows is collapsed in every task before it moves.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from hrlake.functions.hire_time import hire_time, is_valid_hire_time
 from hrlake.functions.text import normal_form
 
 HIRE_COLUMNS = ["id", "name", "datetime", "department_id", "job_id"]
+SPREAD = 32  # join keys over which the hires of one reference are spread
 
 
 def _distinct_with_null(col: str):
@@ -80,22 +83,25 @@ def _problem(ref_col: str):
     )
 
 
+def _with_status(hires: DataFrame, ref_col: str, status: DataFrame, problem_col: str) -> DataFrame:
+    """Add the problem of one reference. A reference that many hires share is spread over
+    `SPREAD` join keys, and the few status rows are repeated for each."""
+    copies = status.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    spread = hires.withColumn("_slot", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
+    joined = spread.join(copies, (F.col(ref_col) == F.col("_ref_id")) & (F.col("_slot") == F.col("_part")), "left")
+    return joined.select(*hires.columns, _problem(ref_col).alias(problem_col))
+
+
 def orphan_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
     """Hire rows whose department or job reference is missing, unmatched or unnamed.
 
     Each dimension is first reduced to one status row per id, so the joins
     cannot fan out and every hire row appears at most once.
     """
-    h = hires.select("id", "department_id", "job_id")
-    dept = _reference_status(departments, "department")
-    job = _reference_status(jobs, "job")
-    with_dept = h.join(dept, h["department_id"] == dept["_ref_id"], "left").select(
-        "id", "department_id", "job_id", _problem("department_id").alias("department_problem")
-    )
-    with_job = with_dept.join(job, with_dept["job_id"] == job["_ref_id"], "left").select(
-        "id", "department_id", "job_id", "department_problem", _problem("job_id").alias("job_problem")
-    )
-    return with_job.where(F.col("department_problem").isNotNull() | F.col("job_problem").isNotNull())
+    found = hires.select("id", "department_id", "job_id")
+    found = _with_status(found, "department_id", _reference_status(departments, "department"), "department_problem")
+    found = _with_status(found, "job_id", _reference_status(jobs, "job"), "job_problem")
+    return found.where(F.col("department_problem").isNotNull() | F.col("job_problem").isNotNull())
 
 
 def hire_datetime_check(hires: DataFrame) -> DataFrame:
@@ -156,22 +162,21 @@ def jobs_without_hires(jobs: DataFrame, hires: DataFrame) -> DataFrame:
 
 
 def _profile(df: DataFrame, table: str) -> DataFrame:
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        aggs.append(F.count(c).alias(f"_nn_{c}"))
-        aggs.append(F.count_distinct(c).alias(f"_dv_{c}"))
-    one_row = df.agg(*aggs)
-    stack = ", ".join(f"'{c}', `_nn_{c}`, `_dv_{c}`" for c in cols)
-    return one_row.selectExpr(
-        f"'{table}' AS table_name", "_rows AS row_count", f"stack({len(cols)}, {stack}) AS (column_name, non_null, distinct_values)"
-    ).select(
-        "table_name",
-        "column_name",
-        "row_count",
-        (F.col("row_count") - F.col("non_null")).alias("null_count"),
-        "distinct_values",
-    )
+    """One row per column. Each column is read and counted by itself, so no row is copied for the others."""
+    rows = []
+    for name in df.columns:
+        values = df.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        nulls = F.sum(F.when(F.col("value").isNull(), F.col("rows")))
+        rows.append(
+            values.agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+                F.coalesce(nulls, F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_values"),
+            ).select(
+                F.lit(table).alias("table_name"), F.lit(name).alias("column_name"), "row_count", "null_count", "distinct_values"
+            )
+        )
+    return reduce(DataFrame.unionByName, rows)
 
 
 def landing_table_profile(departments: DataFrame, jobs: DataFrame, hires: DataFrame) -> DataFrame:

@@ -73,20 +73,27 @@ def upload_validation(records: DataFrame) -> DataFrame:
 
     The problem rows come out of `inline` over an array that is empty for
     valid records, so the parse runs once per record. (A filter on the
-    parsed columns would be pushed below the parse and repeat it.)
+    parsed columns would be pushed below the parse and repeat it.) Copies are
+    removed among the problem rows alone, so no record text is shuffled.
     """
-    checked = checked_records(records)
+    checked = with_fields(records).withColumn("problem", record_problem())
     found = F.filter(
         F.array(F.struct("upload_id", "object", "file_name", "record_no", "problem")),
         lambda r: r["problem"].isNotNull(),
     )
-    return checked.select(F.inline(found))
+    return unique_records(checked.select(F.inline(found)))
 
 
 def upload_verdicts(records: DataFrame) -> DataFrame:
-    """Per upload: files, records, bad records, and whether a typed load would succeed."""
+    """Per upload: files, records, bad records, and whether a typed load would succeed.
+
+    Records are parsed where they lie; only their keys and problems are shuffled.
+    """
+    checked = with_fields(records).select(
+        "upload_id", "object", "uploaded_at", "file_name", "record_no", record_problem().alias("problem")
+    )
     return (
-        checked_records(records)
+        unique_records(checked)
         .groupBy("upload_id")
         .agg(
             F.min("object").alias("object"),
@@ -140,6 +147,20 @@ def typed_rows(checked: DataFrame, obj: str, fail_on_problem: bool = False) -> D
     return checked.select(*cols)
 
 
+def rows_by_upload(records: DataFrame, obj: str) -> DataFrame:
+    """upload_id and the landing columns of every record of `obj`, each once.
+
+    A record with a problem has NULL in all landing columns; its upload isn't loadable.
+    """
+    checked = checked_records(records.where(F.col("object") == obj))
+    values = F.when(F.col("problem").isNull(), F.col("_vals"))
+    cols = [
+        (values[i].try_cast("bigint") if f["type"] == "INTEGER" else values[i]).alias(f["name"])
+        for i, f in enumerate(LANDING_FIELDS[obj])
+    ]
+    return checked.select("upload_id", *cols)
+
+
 def parsed_hire_rows(checked: DataFrame, loadable: DataFrame) -> DataFrame:
     """Typed hire rows of the uploads in `loadable` (a frame with upload_id).
 
@@ -186,6 +207,7 @@ def upload_changes(records: DataFrame) -> DataFrame:
     and as the older side of the next loadable upload. Grouping by the whole
     row and then by id finds which side each row set has.
     """
+    records = records.where(F.col("object") == "hired_employees")
     checked = checked_records(records)
     uploads = loadable_hire_uploads(upload_verdicts(records))
     rows = parsed_hire_rows(checked, uploads.select("upload_id", "next_upload_id"))
@@ -228,6 +250,7 @@ def late_upload_records(records: DataFrame) -> DataFrame:
     Times are compared as seconds since the epoch: delivery times are
     instants, hire times UTC wall-clock values, so no session zone enters.
     """
+    records = records.where(F.col("object") == "hired_employees")
     checked = checked_records(records)
     uploads = loadable_hire_uploads(upload_verdicts(records))
     rows = parsed_hire_rows(checked, uploads.select("upload_id", "previous_uploaded_at")).select(

@@ -225,6 +225,21 @@ def build_reports(
     return [build_report(wh, name, year, src) for name in select_reports(tag)]
 
 
+def report_versions(wh: Warehouse) -> DataFrame:
+    """Every stored version of every report: number, time finished, rows, and whether the table reads it."""
+    rows = []
+    for name, spec in REPORTS.items():
+        versions = wh.versions(wh.database(report_dataset(spec.dataset)), name)
+        if not versions:
+            continue
+        counts = avro.rows_by_version(wh.spark.read.parquet(*versions))
+        for number, (path, finished) in enumerate(versions.items(), 1):
+            rows.append((name, number, finished, counts.get(path.rsplit("/", 1)[-1], 0), number == len(versions)))
+    return wh.spark.createDataFrame(
+        rows, "report string, version bigint, built_at timestamp, row_count bigint, current boolean"
+    )
+
+
 def disaster_recovery(wh: Warehouse, day: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """Recreate the landing tables from one day's snapshots and rebuild the
     quarterly report from them; returns the stored report's rows.

@@ -7,7 +7,7 @@ Every table is an external Parquet table whose location is a version folder:
 Replacing a table writes the new rows, in full and through every check, to a
 fresh version folder and only then points the catalog entry at it. A failed
 load therefore never touches the old rows, a rerun gives the same table, and
-no file is ever deleted; earlier versions stay for rollback. Readers see the
+earlier versions stay for rollback until they are expired. Readers see the
 switch as one catalog update. Appends add files to the current version
 through Spark's commit protocol, so a failed append adds nothing.
 
@@ -19,13 +19,13 @@ may run as separate processes without a shared metastore.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hrlake.runtime import fresh_folder, run_id
 from hrlake.schemas import LANDING_FIELDS, required_check, struct_type
-from hrlake.sources.avro import latest_version
+from hrlake.sources.avro import complete_versions, latest_version, remove_folder
 
 LANDING_DB = "sdz"
 REPORT_DB = "rdz"
@@ -48,6 +48,7 @@ class Warehouse:
     landing_db: str = LANDING_DB
     report_db: str = REPORT_DB
     snapshots: str | None = None
+    written: list[str] = field(default_factory=list)  # versions that this object wrote
 
     @classmethod
     def fresh(cls, spark: SparkSession, snapshots: str | None = None, report_db: str = REPORT_DB) -> "Warehouse":
@@ -131,6 +132,7 @@ class Warehouse:
         self.ensure_database(db)
         path = self._new_location(db, table)
         df.write.mode("errorifexists").parquet(path)
+        self.written.append(path)
         q = self.qualified(db, table)
         if self.exists(db, table):
             if self._table_type(db, table).upper() != "EXTERNAL":
@@ -149,6 +151,26 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{db}.{table}")
         return path
 
+    def versions(self, db: str, table: str) -> dict[str, dt.datetime]:
+        """Paths of a table's complete versions, oldest first, each with the time it was finished."""
+        root = f"{self.root.rstrip('/')}/{db}.db"
+        return {f"{root}/{table}/{v}": done for v, done in complete_versions(self.spark, root, table).items()}
+
+    def expire_versions(self, db: str, table: str, keep: int = 1) -> list[str]:
+        """Delete a table's superseded versions but for the `keep` newest; returns the deleted paths.
+
+        Age plays no part. The version that the table reads always stays, and
+        so does every version that this object did not write itself.
+        """
+        if keep < 1:
+            raise ValueError("keep must be at least 1, the current version")
+        current = self.location(db, table).rsplit("/", 1)[-1]
+        old = [p for p in list(self.versions(db, table))[:-keep] if p in self.written and not p.endswith(current)]
+        for path in old:
+            remove_folder(self.spark, path)
+            self.written.remove(path)
+        return old
+
     def append_rows(self, db: str, table: str, df: DataFrame) -> None:
         """Append `df` (same column names and types as the table) to the table."""
         current = self.table(db, table).schema

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlake.operators import approx, bases, quality, reports, stamp, uploads
-from hrlake.plans import jobs
+from hrlake.operators import approx, bases, history, quality, reports, stamp, uploads
+from hrlake.plans import deliveries, jobs
 from hrlake.plans.warehouse import Warehouse
-from hrlake.runtime import fresh_folder
+from hrlake.runtime import fresh_folder, run_id
 from hrlake.schemas import LANDING_FIELDS, LANDING_OBJECTS, landing_schema, required_check
 from hrlake.sources import avro
 from hrlake.sources.csv_files import read_header_csv, read_inferred_csv, read_typed_csv, write_header_csv
@@ -190,6 +190,23 @@ def late_upload_records(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.late_upload_records(_records(spark, folder))
 
 
+def hire_record_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.hire_record_history(_records(spark, folder))
+
+
+def quarterly_report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return history.quarterly_report_restatements(_records(spark, folder))
+
+
+def upload_record_parse_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.parse_agreement(_records(spark, folder))
+
+
+def expire_landing_versions(spark: SparkSession, folder: str, keep: int = 1) -> DataFrame:
+    """Load every upload in turn into a fresh warehouse, then expire the superseded versions."""
+    return deliveries.load_and_expire(Warehouse.fresh(spark), _records(spark, folder), keep)
+
+
 def upload_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every uploaded file into a folder per upload and describe each file."""
     records = _records(spark, folder)
@@ -298,3 +315,12 @@ def build_report_tables(spark: SparkSession, folder: str) -> DataFrame:
         [(o.report, o.row_count, o.cluster_columns) for o in outcomes],
         "report string, row_count bigint, cluster_columns string",
     )
+
+
+def report_table_versions(spark: SparkSession, folder: str, years: tuple[int, ...] = (2019, 2020, 2021)) -> DataFrame:
+    """Build the reports once per year in an empty report database and list the versions they leave."""
+    tables = {obj: read_landing(spark, folder, obj) for obj in LANDING_OBJECTS}
+    wh = Warehouse.fresh(spark, report_db=f"rdz_{run_id()}")
+    for year in years:
+        jobs.build_reports(wh, "rdz", year, tables)
+    return jobs.report_versions(wh)

@@ -10,8 +10,11 @@ failed backup leaves the earlier one readable, and nothing is ever deleted.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrlake.runtime import run_id
 
@@ -72,40 +75,49 @@ def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.format(AVRO).load(latest_version(spark, root, name))
 
 
-def _complete_versions(spark: SparkSession, root: str, name: str) -> list[str]:
+def complete_versions(spark: SparkSession, root: str, name: str) -> dict[str, dt.datetime]:
+    """The complete versions of `name` under `root`, oldest first, each with the time it was finished."""
     folder, fs = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}")
-    out = []
-    for s in fs.listStatus(folder):
-        if s.isDirectory():
-            marker, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}/{s.getPath().getName()}/_SUCCESS")
-            if fs.exists(marker):
-                out.append(s.getPath().getName())
-    return sorted(out)
+    found = {}
+    for s in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()) if fs.exists(folder) else []:
+        marker, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/{name}/{s.getPath().getName()}/_SUCCESS")
+        if fs.exists(marker):
+            done = fs.getFileStatus(marker).getModificationTime() / 1000
+            found[s.getPath().getName()] = dt.datetime.fromtimestamp(done, dt.timezone.utc)
+    return found
+
+
+def rows_by_version(rows: DataFrame) -> dict[str, int]:
+    """Rows per version folder of a scan over several versions; a version without rows is missing."""
+    version = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
+    return {r["version"]: r["count"] for r in rows.groupBy(version.alias("version")).count().collect()}
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    folder, fs = _hadoop_fs(spark, path)
+    fs.delete(folder, True)
 
 
 def snapshot_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Every snapshot under `root`: its table, day, number of complete versions,
     and the rows of the newest one (the version a restore reads).
 
-    The folder listing is metadata on the driver; each row count is a Spark
-    job over that snapshot's files.
+    The folder listing is metadata on the driver; one Spark job per table
+    counts the rows of all its snapshots.
     """
     folder, fs = _hadoop_fs(spark, root)
+    found = defaultdict(list)
+    for s in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()) if fs.exists(folder) else []:
+        name = s.getPath().getName()
+        dated = re.fullmatch(r"(.+)-(\d{4}-\d{2}-\d{2})", name)
+        versions = list(complete_versions(spark, root, name)) if dated and s.isDirectory() else []
+        if versions:
+            found[dated[1]].append((name, dt.date.fromisoformat(dated[2]), versions))
     rows = []
-    if fs.exists(folder):
-        for s in sorted(fs.listStatus(folder), key=lambda s: s.getPath().getName()):
-            name = s.getPath().getName()
-            if not s.isDirectory() or len(name) < 12 or name[-11] != "-":
-                continue
-            try:
-                day = dt.date.fromisoformat(name[-10:])
-            except ValueError:
-                continue
-            versions = _complete_versions(spark, root, name)
-            if not versions:
-                continue
-            count = spark.read.format(AVRO).load(f"{root.rstrip('/')}/{name}/{versions[-1]}").count()
-            rows.append((name, name[:-11], day, len(versions), count))
+    for table, snapshots in found.items():
+        newest = [f"{root.rstrip('/')}/{name}/{versions[-1]}" for name, _, versions in snapshots]
+        counts = rows_by_version(spark.read.format(AVRO).load(newest))
+        rows += [(name, table, day, len(versions), counts.get(versions[-1], 0)) for name, day, versions in snapshots]
     return spark.createDataFrame(
         rows, "snapshot string, table_name string, day date, versions bigint, row_count bigint"
     )

@@ -59,6 +59,16 @@ def read_typed_csv(
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
+def read_flagged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The same scan, but a record that does not fit stays, with `misfit` true, instead of failing the read.
+
+    Partition columns of the folder names come along.
+    """
+    flagged = T.StructType([*schema.fields, T.StructField("_misfit", T.StringType())])
+    options = TYPED_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_misfit"}
+    return spark.read.schema(flagged).options(**options).csv(path).withColumn("misfit", F.col("_misfit").isNotNull()).drop("_misfit")
+
+
 def csv_field(col: str, data_type: T.DataType) -> Column:
     """One CSV field: NULL is an unquoted empty field, text is quoted when it
     needs to be, with doubled quotes."""

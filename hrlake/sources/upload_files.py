@@ -12,7 +12,7 @@ the folder as one input. No task ever holds a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.operators.uploads import unique_records
@@ -43,6 +43,33 @@ def write_upload_files(records: DataFrame, root: str) -> str:
     return root
 
 
+def write_whole_files(records: DataFrame, root: str) -> str:
+    """Write every file of `records` as one CSV file, in the folders that `write_upload_files` uses.
+
+    A record without a line end runs into the next one, as in the file that
+    was sent. One task writes a file, as one task reads it; rows are streamed,
+    so memory doesn't bound a file's size.
+    """
+    before = Window.partitionBy("upload_id", "file_name").orderBy("record_no").rowsBetween(Window.unboundedPreceding, -1)
+    line = F.coalesce(F.sum(F.col("record").endswith("\n").cast("bigint")).over(before), F.lit(0))
+    parts = F.array_sort(F.collect_list(F.struct("record_no", "record")))
+    lines = (
+        unique_records(records)
+        .withColumn("line", line)
+        .groupBy("upload_id", "file_name", "line")
+        .agg(F.array_join(F.transform(parts, lambda p: p["record"]), "").alias("text"))
+    )
+    (
+        lines.sortWithinPartitions("upload_id", "file_name", "line")
+        .select("upload_id", "file_name", F.regexp_replace("text", r"\n\z", "").alias("value"))
+        .write.mode("errorifexists")
+        .options(lineSep="\n", maxRecordsPerFile=0)
+        .partitionBy("upload_id", "file_name")
+        .text(root)
+    )
+    return root
+
+
 def upload_folder(root: str, upload_id: int) -> str:
     """Glob of the file folders of one upload, readable as one CSV input."""
     return f"{root.rstrip('/')}/upload_id={upload_id}/*"

@@ -154,7 +154,7 @@ class UploadStream:
             )
         else:
             merged = tagged
-        self.wh.replace_rows(db, FILE_COUNTS_TABLE, merged.coalesce(1))
+        self.wh.replace_rows(db, FILE_COUNTS_TABLE, merged)
 
     def finish(self) -> None:
         """The input is exhausted: every upload seen is complete."""
