@@ -29,3 +29,8 @@ def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_upload_records(spark: SparkSession, folder: str) -> DataFrame:
     """The raw upload records: one row per CSV record of every delivered file."""
     return spark.read.parquet(table_path(folder, "upload_records")).select(*UPLOAD_RECORD_COLUMNS)
+
+
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The sender's list of files: one row per announced file with its number of records."""
+    return spark.read.parquet(table_path(folder, "upload_files")).select("upload_id", "object", "file_name", "records")

@@ -203,30 +203,37 @@ class UploadStream:
             self.verdict_table().select("upload_id", "object", "uploaded_at", "records", "loadable").collect()
         )
         latest_at = max(v["uploaded_at"] for v in verdicts)
-        sources = {obj: self._source(self.wh.landing_db, obj) for obj in LANDING_OBJECTS}
         for obj in LANDING_OBJECTS:
             ready = [
                 v
                 for v in verdicts
                 if v["object"] == obj and v["loadable"] and (self._finishing or v["uploaded_at"] < latest_at)
             ]
-            if not ready:
-                continue
-            best = max(ready, key=lambda v: (v["uploaded_at"], v["upload_id"]))
-            # A record that comes after its upload was loaded changes the count, so the upload loads again.
-            source = f"upload {best['upload_id']} with {best['records']} records"
-            if sources[obj] == source:
-                continue
-            staged = (
-                self.spark.read.parquet(self.staging)
-                .where(F.col("upload_id") == best["upload_id"])
-                .dropDuplicates(["file_name", "record_no"])
-            )
-            self.wh.put_landing(obj, typed_rows(staged, obj))
-            self._set_source(self.wh.landing_db, obj, source)
-            sources[obj] = source
-        # The report follows its sources even if an earlier run stopped between the two.
-        built_from = "; ".join(str(sources[obj]) for obj in LANDING_OBJECTS)
-        if all(sources.values()) and self._source(self.wh.report_db, REPORT) != built_from:
+            if ready:
+                best = max(ready, key=lambda v: (v["uploaded_at"], v["upload_id"]))
+                self.load(obj, best["upload_id"], best["records"])
+        self.rebuild_report()
+
+    def load(self, obj: str, upload_id: int, records: int) -> None:
+        """Replace a landing table with a staged upload, unless it already holds it.
+
+        A record that comes after its upload was loaded changes the count, so the upload loads again.
+        """
+        source = f"upload {upload_id} with {records} records"
+        if self._source(self.wh.landing_db, obj) == source:
+            return
+        staged = (
+            self.spark.read.parquet(self.staging)
+            .where(F.col("upload_id") == upload_id)
+            .dropDuplicates(["file_name", "record_no"])
+        )
+        self.wh.put_landing(obj, typed_rows(staged, obj))
+        self._set_source(self.wh.landing_db, obj, source)
+
+    def rebuild_report(self) -> None:
+        """Rebuild the report if its sources changed, also when an earlier run stopped between the two."""
+        sources = [self._source(self.wh.landing_db, obj) for obj in LANDING_OBJECTS]
+        built_from = "; ".join(map(str, sources))
+        if all(sources) and self._source(self.wh.report_db, REPORT) != built_from:
             jobs.build_report(self.wh, REPORT, self.year)
             self._set_source(self.wh.report_db, REPORT, built_from)
