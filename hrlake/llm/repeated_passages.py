@@ -10,13 +10,21 @@ The anchors of every batch of documents form a sorted run; runs merge by levels
 (`SortedRuns`). Scanning the merged runs beside all anchors gives for each:
 
 * the anchor occurs once: none of its strings repeats;
-* it repeats and its surroundings are always the same: all its strings repeat;
-* its surroundings differ: its strings are compared one by one.
+* it repeats together with its surroundings: all its strings repeat;
+* it repeats, but not these surroundings: its strings are told apart in smaller groups.
+
+A smaller group holds the strings that begin at most `width` places apart, at the
+same distances from the anchor. What they all share takes the place of the
+anchor, and the same three cases hold. In groups of one string none is left open.
+Of groups with equal surroundings one goes on too, as others may share only some
+of its strings.
+Every step only counts hashes, so a passage in many documents is never gathered
+in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +37,17 @@ from hrlake.llm.text_bytes import BASE, SLICE_BYTES, SpanHasher, slices, spread
 
 LENGTH = 400
 ANCHOR = 200
-ROWS_AT_ONCE = 1000  # of surroundings compared together, which bounds a task's memory
+WIDTHS = (16, 1)  # of the groups into which an anchor's strings are split, one step after another
+GROUPS = "row BIGINT, first BIGINT, last BIGINT, lead BIGINT, shared BIGINT, around BIGINT"
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For every anchor of a slice: first and last start of its strings, hash of the anchor, hash of its surroundings."""
+    """For every anchor of a slice: first and last start of its strings, its own start, its hash, hash of its surroundings."""
     hasher = SpanHasher(data)
     reach = LENGTH - ANCHOR + 1
     starts = len(data) - LENGTH + 1
     if starts < 1:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     count = len(data) - ANCHOR + 1
     ranked = (hasher.sums[ANCHOR:] - hasher.sums[:count]) * hasher.down[:count] * np.uint64(BASE)
     low = np.uint64((1 << int(count).bit_length()) - 1)
@@ -61,59 +70,50 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     used = chosen[first] >= 0
     first, last = first[used], last[used]
     at = chosen[first]
-    return first, last, hasher(at, at + ANCHOR), hasher(first, last + LENGTH)
+    return first, last, at, hasher(at, at + ANCHOR), hasher(first, last + LENGTH)
+
+
+def _group_batch(row: np.ndarray, first: np.ndarray, last: np.ndarray, lead: np.ndarray, shared: np.ndarray, around: np.ndarray) -> pa.RecordBatch:
+    columns = [row, first, last, lead, shared.view(np.int64), around.view(np.int64)]
+    return pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["row", "first", "last", "lead", "shared", "around"])
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
+        done = 0
         for data, offsets in slices(batch.column(1), SLICE_BYTES // 2):
-            first, last, anchor, around = anchors(data, offsets)
+            first, last, at, anchor, around = anchors(data, offsets)
             doc = np.searchsorted(offsets, first, "right") - 1
-            rows = batch.column(0).to_numpy()[at + doc]
-            at += len(offsets) - 1
-            columns = [rows, first - offsets[doc], last - offsets[doc], anchor.view(np.int64), around.view(np.int64)]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["row", "first", "last", "anchor", "around"])
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that the listed strings of each text cover."""
-    for batch in batches:
-        for row, text, spans in zip(batch["row"].to_pylist(), batch["text"], batch["spans"].to_pylist()):
-            raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-            found = [(s["anchor"], row, s["first"], raw[s["first"] : s["last"] + LENGTH]) for s in spans]
-            yield pa.record_batch([pa.array([f[i] for f in found], t) for i, t in enumerate([pa.int64(), pa.int64(), pa.int64(), pa.binary()])], ["anchor", "row", "first", "bytes"])
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of strings that occur twice among rows sorted by anchor."""
-
-    def repeated(table: pa.Table) -> pa.RecordBatch:
-        row, first = table["row"].to_numpy(), table["first"].to_numpy()
-        raw = table["bytes"].to_pylist()
-        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
-        begin = np.cumsum(sizes) - sizes
-        counts = sizes - LENGTH + 1
-        at = spread(begin, counts)
-        _, inverse, times = np.unique(SpanHasher(np.frombuffer(b"".join(raw), np.uint8))(at, at + LENGTH), return_inverse=True, return_counts=True)
-        again = np.flatnonzero(times[inverse] > 1)
-        owner = np.repeat(np.arange(len(raw)), counts)[again]
-        start = first[owner] + at[again] - begin[owner]
-        new = (np.diff(start, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0)
-        last = np.append(np.flatnonzero(new)[1:], len(start))[: new.sum()] - 1
-        return pa.record_batch([pa.array(row[owner[new]], pa.int64()), pa.array(start[new], pa.int64()), pa.array(start[last], pa.int64())], ["row", "first", "last"])
-
-    held: list[pa.RecordBatch] = []
-    for batch in (part.slice(i, ROWS_AT_ONCE) for part in batches for i in range(0, len(part), ROWS_AT_ONCE)):
-        names = batch["anchor"].to_numpy()
-        # All rows of an anchor are compared together; the last one may go on in the next batch.
-        cut = int(np.searchsorted(names == names[-1], True))
-        if cut or (held and held[-1]["anchor"][0].as_py() != names[0]):
-            yield repeated(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield repeated(pa.Table.from_batches(held))
+            rows = batch.column(0).to_numpy()[done + doc]
+            done += len(offsets) - 1
+            yield _group_batch(rows, first - offsets[doc], last - offsets[doc], at - first, anchor, around)
+
+
+def _split(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Split the listed groups of strings of each text into groups of at most `width`."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for data, offsets in slices(batch["text"], SLICE_BYTES // 2):
+                part = batch.slice(done, len(offsets) - 1)
+                done += len(part)
+                spans = part["spans"].flatten()
+                doc = np.repeat(np.arange(len(part)), part["spans"].value_lengths().to_numpy())
+                first, last, lead = (spans.field(name).to_numpy() for name in ("first", "last", "lead"))
+                # Groups are numbered by the distance from a string's start to the anchor.
+                low = (lead - (last - first)) // width
+                counts = lead // width - low + 1
+                owner = np.repeat(np.arange(len(first)), counts)
+                near = spread(low, counts) * width
+                far = np.minimum(near + width - 1, LENGTH - ANCHOR)
+                doc, at = doc[owner], (first + lead)[owner]
+                begin, end = np.maximum(first[owner], at - far), np.minimum(last[owner], at - near)
+                hasher, base = SpanHasher(data), offsets[doc]
+                shared = hasher(base + at - near, base + at - far + LENGTH)
+                yield _group_batch(part["row"].to_numpy()[doc], begin, end, at - begin, shared, hasher(base + begin, base + end + LENGTH))
+
+    return split
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,6 +132,21 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([r[i] for r in out], t) for i, t in enumerate(types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _counted(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("shared", "around").agg(F.count("*").alias("times"), F.min("row").alias("keeper"))
+
+
+def _repeated(groups: DataFrame, counts: DataFrame) -> DataFrame:
+    """The groups whose shared string repeats.
+
+    `same`: their surroundings repeat with it. `open`: the string also has other
+    surroundings, and this group stands for all that are equal to it.
+    """
+    again = stored(counts.groupBy("shared").agg(F.sum("times").alias("all"), F.count("*").alias("forms")).where("all > 1").select("shared", "forms"), "passage-repeats")
+    known = counts.join(again, "shared").select("shared", "around", "keeper", (F.col("times") > 1).alias("same"), (F.col("forms") > 1).alias("varied"))
+    return stored(groups.join(known, ["shared", "around"]).select("row", "first", "last", "lead", "same", F.expr("varied AND row = keeper").alias("open")), "passage-hits")
+
+
 def remove_repeated_passages(docs: DataFrame, batches: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept, the bytes that are left.
 
@@ -141,17 +156,19 @@ def remove_repeated_passages(docs: DataFrame, batches: int = 4, id_col: str = "d
     """
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
     rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
-    found = stored(rows.select("row", "text").mapInArrow(_find, "row BIGINT, first BIGINT, last BIGINT, anchor BIGINT, around BIGINT"), "passage-anchors")
-    runs = SortedRuns(docs.sparkSession, ["anchor"], {"times": "sum", "low": "min", "high": "max"})
+    found = stored(rows.select("row", "text").mapInArrow(_find, GROUPS), "passage-anchors")
+    runs = SortedRuns(docs.sparkSession, ["shared", "around"], {"times": "sum", "keeper": "min"})
     for batch in id_ranges(found, batches, "row"):
-        runs.add(batch.groupBy("anchor").agg(F.count("*").alias("times"), F.min("around").alias("low"), F.max("around").alias("high")))
-    known = runs.merged().where("times > 1").select("anchor", (F.col("low") == F.col("high")).alias("same"))
-    hits = stored(found.join(known, "anchor").select("row", "first", "last", "anchor", "same"), "passage-hits")
-
-    unsure = hits.where("not same").groupBy("row").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("spans"))
-    texts = rows.join(unsure, "row").select("row", "text", "spans").mapInArrow(_surroundings, "anchor BIGINT, row BIGINT, first BIGINT, bytes BINARY")
-    compared = stored(texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "row BIGINT, first BIGINT, last BIGINT"), "passage-matches")
-    spans = hits.where("same").select("row", "first", "last").union(compared).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+        runs.add(_counted(batch))
+    hits = _repeated(found, runs.merged())
+    repeats = hits.where("same")
+    for width in WIDTHS:
+        # A set, as rows that are repeated as a whole have the same groups.
+        unsure = hits.where("open").groupBy("row").agg(F.collect_set(F.struct("first", "last", "lead")).alias("spans"))
+        found = stored(rows.join(unsure, "row").select("row", "text", "spans").mapInArrow(_split(width), GROUPS), "passage-groups")
+        hits = _repeated(found, stored(_counted(found), "passage-counts"))
+        repeats = repeats.union(hits.where("same"))
+    spans = repeats.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     return rows.join(spans, "row", "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id BIGINT, n_bytes BIGINT, n_removed BIGINT, n_spans BIGINT, kept BINARY")
 
 

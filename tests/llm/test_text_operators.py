@@ -108,6 +108,29 @@ def test_repeated_passages(docs, rows, nothing):
     assert repeated_passages.remove_repeated_passages(nothing).count() == 0
 
 
+def test_passage_in_many_documents_is_spread_over_tasks(spark, monkeypatch):
+    passage = "-".join(map(str, range(130)))
+    texts = [" ".join(str((i + 7) * k * 7919 % 100_003) for k in range(1, 120)) for i in range(400)]
+    docs = spark.createDataFrame([(i, t[:300] + passage + t[300:]) for i, t in enumerate(texts)], "doc_id BIGINT, text STRING").repartition(8)
+    shares = {}
+
+    def watched(df, label, store=repeated_passages.stored):
+        out = store(df, label)
+        if "MapInArrow" in df._jdf.queryExecution().toString():
+            sizes = [r["count"] for r in out.groupBy(F.input_file_name()).count().collect()]
+            shares[label] = max(sizes) / sum(sizes)
+        return out
+
+    monkeypatch.setattr(repeated_passages, "stored", watched)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = repeated_passages.remove_repeated_passages(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(len(passage) <= r.n_removed <= len(passage) + 8 for r in got)
+    assert shares and max(shares.values()) < 0.5
+
+
 def test_token_files(docs, rows, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, at, want = Tokenizer.from_file(path), 0, {}
