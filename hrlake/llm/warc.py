@@ -62,39 +62,42 @@ def write_pages(pages: DataFrame, path: str, min_bytes: int = 1000, id_col: str
     known.select(record.alias("value")).write.option("lineSep", GAP).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def candidates(spark: SparkSession, path: str) -> DataFrame:
+def pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The text of the files, cut at every line that might begin a record, with a number for each piece."""
+    # Spark splits the files at the first line of a record. What comes before the first is empty.
+    text = spark.read.option("lineSep", MAGIC).text(path)
+    return stored(text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("piece"), "value"), "warc-pieces")
+
+
+def candidates(parts: DataFrame) -> DataFrame:
     """Every place in the files where a record might begin.
 
-    `file`, `at` (the position of the record's first line), `until` (where the
-    next place begins), `next` (where the record says that the next one does,
-    null without a readable header), `head` and `digest` (SHA-1 of the payload,
-    as far as it lies before `until`).
+    `file`, `piece`, `at` (the position of the record's first line), `until`
+    (where the next place begins), `next` (where the record says that the next
+    one does, null without a readable header), `head` and `begin` (where the
+    payload begins in the piece).
     """
-    # Spark splits the files at the first line of a record. What comes before the first is empty.
-    text = spark.read.option("lineSep", MAGIC).text(path)
-    raw = F.col("value").cast("binary")
     head = F.substring_index("value", GAP, 1)
     size = F.regexp_extract(head, r"(?:^|\n)(?i:Content-Length): *(\d{1,18})(?:\r|$)", 1)
     begin = F.octet_length(head) + len(GAP)
-    parts = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+    parts = parts.select(
+        "file",
+        "block",
+        "piece",
         F.octet_length("value").cast("long").alias("bytes"),
         head.alias("head"),
+        begin.alias("begin"),
         F.when((size != "") & (begin <= F.octet_length("value")), size.cast("long") + begin).alias("length"),
-        F.when(size != "", F.sha1(F.substring(raw, begin + 1, F.least(size.cast("long"), F.lit(2**31 - 1)).cast("int")))).alias("digest"),
     )
     # A piece follows the record line that ends the piece before it; the positions are sums over the file.
-    order = Window.partitionBy("file").orderBy("block", "row")
+    order = Window.partitionBy("file").orderBy("block", "piece")
     before = F.coalesce(F.sum(F.col("bytes") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = parts.withColumn("body", before).withColumn("at", F.col("body") - len(MAGIC)).where("at >= 0")
-    return placed.select("file", "at", (F.col("body") + F.col("bytes")).alias("until"), (F.col("body") + F.col("length") + len(GAP)).alias("next"), "head", "digest")
+    return placed.select("file", "piece", "at", (F.col("body") + F.col("bytes")).alias("until"), (F.col("body") + F.col("length") + len(GAP)).alias("next"), "head", "begin")
 
 
 def true_records(found: DataFrame) -> DataFrame:
     """The candidates that a chain of records from the start of their file reaches."""
-    found = stored(found, "warc-candidates")
     order = Window.partitionBy("file").orderBy("at")
     # The text source drops a separator at the very end of a file, so a last record may end beyond `until`.
     linked = F.coalesce(F.col("next") == F.col("until"), F.lit(False))
@@ -113,15 +116,33 @@ def true_records(found: DataFrame) -> DataFrame:
         onward = steps.select("file", F.col("run").alias("to"), F.col("to").alias("then"))
         steps = stored(steps.join(onward, ["file", "to"]).select("file", F.col("then").alias("to"), "run"), "warc-steps")
         left = steps.count()
-    return runs.join(reached, ["file", "run"], "left_semi").select("file", "at", "until", "next", "head", "digest")
+    return runs.join(reached, ["file", "run"], "left_semi").select("file", "piece", "at", "until", "next", "head", "begin")
+
+
+def payloads(parts: DataFrame, found: DataFrame, records: DataFrame) -> DataFrame:
+    """The payload of each record, by the number of its first piece."""
+    size = F.col("next") - len(GAP) - F.col("at") - len(MAGIC) - F.col("begin")
+    spans = records.select("file", "piece", "at", "next", "begin", size.alias("size"), (F.col("next") - len(GAP) <= F.col("until")).alias("whole"))
+
+    def cut(text: str) -> Column:
+        return F.substring(F.col(text).cast("binary"), F.col("begin") + 1, F.col("size").cast("int")).alias("payload")
+
+    whole = spans.where("whole").join(parts.select("piece", "value"), "piece").select("piece", cut("value"))
+    # A payload that holds the first line of a record goes on in the pieces after it.
+    order = Window.partitionBy("file").orderBy("at")
+    owner = F.last(F.when(F.col("whole").isNotNull(), F.struct(F.col("piece").alias("first"), "next", "begin", "size", "whole")), True).over(order)
+    owned = found.select("file", "piece", "at").join(spans.drop("file", "at"), "piece", "left").withColumn("owner", owner).where("NOT owner.whole AND at < owner.next")
+    texts = owned.select("piece", "at", "owner").join(parts.select("piece", "value"), "piece").groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("texts"))
+    joined = texts.select(F.col("owner.first").alias("piece"), "owner.begin", "owner.size", F.array_join("texts.value", MAGIC).alias("text"))
+    return whole.union(joined.select("piece", cut("text")))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the WARC files under `path`.
 
-    Columns: file, at, type, record_id, url, refers_to, payload_bytes,
-    payload_digest (as declared) and stored_digest, the SHA-1 of the payload as
-    read: null where it holds the first line of a record.
+    Columns: file, at, type, record_id, url, refers_to, payload_digest (as
+    declared), payload, and its length and SHA-1 as read: payload_bytes and
+    stored_digest. A revisit holds no payload; `with_referred` looks it up.
     """
     head = F.concat(F.lit("\n"), F.col("head"), F.lit("\r"))
 
@@ -129,28 +150,42 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         found = F.regexp_extract(head, rf"\n(?i:{name}): *([^\r\n]*)\r", 1)
         return F.when(found != "", found)
 
-    complete = F.col("next") - len(GAP) <= F.col("until")
-    return true_records(candidates(spark, path)).select(
+    parts = pieces(spark, path)
+    found = stored(candidates(parts), "warc-candidates")
+    records = stored(true_records(found), "warc-records")
+    kind = value("WARC-Type")
+    payload = F.when(~F.coalesce(kind == "revisit", F.lit(False)), F.col("payload"))
+    return records.join(payloads(parts, found, records), "piece", "left").select(
         "file",
         "at",
-        value("WARC-Type").alias("type"),
+        kind.alias("type"),
         value("WARC-Record-ID").alias("record_id"),
         value("WARC-Target-URI").alias("url"),
         value("WARC-Refers-To").alias("refers_to"),
-        F.coalesce(value("WARC-Payload-Length"), value("Content-Length")).cast("long").alias("payload_bytes"),
         F.regexp_replace(value("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
-        F.when(complete, F.col("digest")).alias("stored_digest"),
+        payload.alias("payload"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
+        F.sha1(payload).alias("stored_digest"),
     )
 
 
+def with_referred(records: DataFrame, *columns: str) -> DataFrame:
+    """`records` where revisits take the named columns from the response that they refer to."""
+    # Records can share an id, so the declared digest has to agree too.
+    told = records.where("type = 'response'").groupBy(F.col("record_id").alias("refers_to"), "payload_digest").agg(F.first(F.struct(*columns)).alias("told"))
+    both = records.join(told, ["refers_to", "payload_digest"], "left")
+    return both.select(*[F.when(F.col("type") == "revisit", F.col("told")[c]).otherwise(F.col(c)).alias(c) if c in columns else c for c in records.columns])
+
+
 def warc_digest(pages: DataFrame) -> DataFrame:
     """Write all pages as WARC files, read the files back and describe each page's record."""
     path = fresh_folder(pages.sparkSession, "warc")
     write_pages(pages, path)
-    read = read_records(pages.sparkSession, path)
+    read = stored(read_records(pages.sparkSession, path).drop("payload"), "warc-read")
+    read = with_referred(read, "payload_bytes", "stored_digest")
 
     def page(uri: str) -> Column:
         number = F.regexp_extract(uri, r"<urn:page:(-?\d+)>", 1)
         return F.when(number != "", number.cast("long"))
 
-    return read.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+    return read.select(page("record_id").alias("page_id"), "payload_bytes", F.col("stored_digest").alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
