@@ -1,7 +1,7 @@
 """The text operators over a folder of Parquet tables, one function per job.
 
 Each takes (spark, folder); the folder holds `documents.parquet`,
-`labels.parquet` and `pages.parquet`. Tokenizer files are taken from the folder
+`labels.parquet`, `pages.parquet` and `embeddings.parquet`. Tokenizer files are taken from the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -17,7 +17,9 @@ from hrlake.llm.near_duplicates import link_documents
 from hrlake.llm.quality import quality_digest
 from hrlake.llm.repeated_passages import passage_digest
 from hrlake.llm.sentencepiece_codec import encode_documents
+from hrlake.llm.sharding import sharding_digest
 from hrlake.llm.token_files import token_file_digest
+from hrlake.llm.vector_codes import codes_digest
 from hrlake.llm.warc import warc_digest
 
 
@@ -59,3 +61,11 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return warc_digest(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return codes_digest(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    return sharding_digest(documents(spark, folder))
