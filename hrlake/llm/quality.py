@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrlake.llm.text_bytes import BLANK, SpanHasher, mixed, shingles, slices, word_spans
+from hrlake.llm.text_bytes import BLANK, SpanHasher, mixed, shingles, slices, spread, word_spans
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BITS = 16  # hashed features of each kind
 KINDS = 3
 SCALE = 40.0
+UNIT = 2.0**-24
 MAX_TRAINING_ROWS = 6000
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -42,11 +43,9 @@ def text_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     n_words = np.diff(firsts)
     word_chars = per_document(~BLANK[data] & ((data & 0xC0) != 0x80), offsets)
     # Lines with a word, told apart by document and content.
-    cut = np.append(data == 10, False)
-    cut[offsets[1:]] = True
-    line_ends = np.flatnonzero(cut)
-    line_starts = np.append(0, line_ends[:-1])
-    line_starts = line_starts + ((line_starts < len(data)) & (data[np.minimum(line_starts, len(data) - 1)] == 10) & ~np.isin(line_starts, offsets)) if len(data) else line_starts
+    feeds = np.flatnonzero(data == 10)
+    line_starts = np.sort(np.concatenate([offsets[:-1], feeds + 1]))
+    line_ends = np.sort(np.concatenate([feeds, offsets[1:]]))
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[filled], line_ends[filled]
     doc = np.searchsorted(offsets, line_starts, "right") - 1
@@ -70,14 +69,19 @@ def features(data: np.ndarray, offsets: np.ndarray) -> list[tuple[np.ndarray, np
     words = SpanHasher(data)(starts, ends)
     pairs, begins = shingles(words, firsts, 2)
     wide = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
+    whole = np.maximum(np.diff(offsets) - 3, 0)  # none runs into the next document
     grams = (wide[:-3] | wide[1:-2] << np.uint32(8) | wide[2:-1] << np.uint32(16) | wide[3:] << np.uint32(24)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)
+    grams = grams[spread(offsets[:-1], whole)]
     shift = np.uint64(64 - BITS)
-    return [((words >> shift).astype(np.int64), firsts), ((pairs >> shift).astype(np.int64) + (1 << BITS), begins), (grams.astype(np.int64) + (2 << BITS), offsets)]
+    return [((words >> shift).astype(np.int64), firsts), ((pairs >> shift).astype(np.int64) + (1 << BITS), begins), (grams.astype(np.int64) + (2 << BITS), np.append(0, np.cumsum(whole)))]
 
 
 def raw_scores(weights: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The mean weight of each kind of feature, summed and scaled."""
-    return sum(SCALE * per_document(weights[found].astype(np.float64), at) / np.maximum(np.diff(at), 1) for found, at in features(data, offsets))
+    """The mean weight of each kind of feature, summed and scaled.
+
+    Weights are whole numbers of `UNIT`, so a sum doesn't depend on what stands beside it.
+    """
+    return sum(SCALE * UNIT * per_document(weights[found], at) / np.maximum(np.diff(at), 1) for found, at in features(data, offsets))
 
 
 def train(texts: pa.Array, good: np.ndarray, share_good: float, epochs: int = 12, rate: float = 0.5) -> Model:
@@ -87,7 +91,7 @@ def train(texts: pa.Array, good: np.ndarray, share_good: float, epochs: int = 12
         kinds = features(data, offsets)
         for i in range(len(offsets) - 1):
             parts = [np.unique(found[at[i] : at[i + 1]], return_counts=True) for found, at in kinds]
-            rows.append((np.concatenate([p[0] for p in parts]), np.concatenate([SCALE * p[1] / max(p[1].sum(), 1) for p in parts])))
+            rows.append((np.concatenate([p[0] for p in parts]).astype(np.int32), np.concatenate([SCALE * p[1] / max(p[1].sum(), 1) for p in parts]).astype(np.float32)))
     weights, seen = np.zeros(KINDS << BITS), np.full(KINDS << BITS, 1e-6)
     learn, rest = [i for i in range(len(rows)) if i % 3], list(range(0, len(rows), 3))
     order = np.random.RandomState(1)
@@ -112,7 +116,7 @@ def train(texts: pa.Array, good: np.ndarray, share_good: float, epochs: int = 12
         grad = np.array([np.sum(weight * (p - held) * score) + 0.1 * (a - 1), np.sum(weight * (p - held)) + 0.1 * b])
         step = np.linalg.solve([[np.sum(bend * score**2) + 0.1, np.sum(bend * score)], [np.sum(bend * score), np.sum(bend) + 0.1]], grad)
         a, b = a - np.clip(step[0], -1, 1), b - np.clip(step[1], -1, 1)
-    return weights.astype(np.float32), float(a), float(b)
+    return np.rint(weights / UNIT).astype(np.int64), float(a), float(b)
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Model | None:
@@ -140,7 +144,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
             yield pa.record_batch([pa.array([weights.tobytes()]), pa.array([a]), pa.array([b])], ["weights", "a", "b"])
 
     found = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "good").mapInArrow(run, "weights BINARY, a DOUBLE, b DOUBLE").collect()
-    return (np.frombuffer(found[0].weights, np.float32), found[0].a, found[0].b) if found else None
+    return (np.frombuffer(found[0].weights, np.int64), found[0].a, found[0].b) if found else None
 
 
 def judge(docs: DataFrame, model: Model | None) -> Column:

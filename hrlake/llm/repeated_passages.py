@@ -173,5 +173,8 @@ def remove_repeated_passages(docs: DataFrame, batches: int = 4, id_col: str = "d
 
 
 def passage_digest(docs: DataFrame) -> DataFrame:
-    """Per document: its bytes, how many were removed in how many runs, and a hash of the rest."""
-    return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """Per document: its bytes, how many were removed in how many runs, a hash of the rest, and the rest as `text`.
+
+    A cut can leave part of a character, which becomes a replacement character in `text`.
+    """
+    return remove_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -17,14 +17,6 @@ from hrlake.llm.sentencepiece_model import BYTE, CONTROL, MARK, PieceModel, buil
 from hrlake.llm.text_bytes import PieceEncoder, slices, spread
 
 
-def check_parity(tokenizer: Tokenizer, model_file: bytes, texts: list[str]) -> None:
-    """Raise unless the rebuilt tokenizer gives each text the ids of the SentencePiece library."""
-    own = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    for text, ids, wanted in zip(texts, own, sentencepiece.SentencePieceProcessor(model_proto=model_file).encode(texts, num_threads=-1)):
-        if ids != wanted:
-            raise ValueError(f"the rebuilt tokenizer differs from the model on {text[:80]!r}")
-
-
 class Codec:
     """Encodes slices of texts and turns ids back into bytes.
 
@@ -70,24 +62,43 @@ class Codec:
         return text[1:] if self.model.add_prefix and text[:1] == b" " else text
 
 
-def worker_codec(model_file: bytes) -> Codec:
-    return kept_by_worker(hashlib.sha256(model_file).hexdigest(), lambda: Codec(model_file))
+def check_parity(codec: Codec, library: sentencepiece.SentencePieceProcessor, texts: list[str]) -> None:
+    """Raise unless the codec gives each text the ids of the SentencePiece library."""
+    wanted = iter(library.encode(texts, num_threads=1))
+    for data, offsets in slices(pa.array(texts, pa.string())):
+        found, begins = codec.encode(data, offsets)
+        for start, a, b in zip(offsets, begins[:-1], begins[1:]):
+            if found[a:b].tolist() != next(wanted):
+                raise ValueError(f"the rebuilt tokenizer differs from the model on {data[start : start + 80].tobytes()!r}")
+
+
+def worker_codec(model_file: bytes) -> tuple[Codec, sentencepiece.SentencePieceProcessor]:
+    def build() -> tuple[Codec, sentencepiece.SentencePieceProcessor]:
+        return Codec(model_file), sentencepiece.SentencePieceProcessor(model_proto=model_file)
+
+    return kept_by_worker(hashlib.sha256(model_file).hexdigest(), build)
 
 
 def encode_column(model_file: bytes, text: Column) -> Column:
-    """The ids of each text as an array; a null or empty text has none."""
+    """A struct of the `ids` of each text and whether they decode to `exact`ly it; a null text is empty.
+
+    A text of every batch is also encoded by the SentencePiece library; the job fails if the ids differ.
+    """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,exact:boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = worker_codec(model_file)
+        codec, library = worker_codec(model_file)
         for batch in batches:
-            found, begins, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+            found, begins, exact, total = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [], 0
+            check_parity(codec, library, [t.as_py() or "" for t in batch[:1]])
             for data, offsets in slices(batch):
                 ids, at = codec.encode(data, offsets)
+                exact += [codec.decode(ids[a:b]) == data[c:d].tobytes() for a, b, c, d in zip(at[:-1], at[1:], offsets[:-1], offsets[1:])]
                 found.append(ids.astype(np.int32))
                 begins.append(at[1:] + total)
                 total += len(ids)
-            yield pa.ListArray.from_arrays(pa.array(np.concatenate(begins), pa.int32()), pa.array(np.concatenate(found)))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(begins), pa.int32()), pa.array(np.concatenate(found)))
+            yield pa.StructArray.from_arrays([lists, pa.array(exact, pa.bool_())], ["ids", "exact"])
 
     return encode(text)
 
@@ -97,7 +108,7 @@ def decode_column(model_file: bytes, ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = worker_codec(model_file)
+        codec, _ = worker_codec(model_file)
         for batch in batches:
             yield pa.array([None if row is None or not row.is_valid else codec.decode(row.values.to_numpy()).decode(errors="replace") for row in batch], pa.string())
 
@@ -107,15 +118,15 @@ def decode_column(model_file: bytes, ids: Column) -> Column:
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_tokens, ids, and whether the ids decode to exactly its text.
 
-    A null text counts as empty. Before the work starts, the rebuilt tokenizer
-    is held against the SentencePiece library on a few texts of each kind.
+    A null text counts as empty. The rebuilt tokenizer is held against the
+    SentencePiece library on a few texts of each kind before the work starts, and
+    on texts of `docs` while it runs.
     """
     with open(model_path, "rb") as file:
         model_file = file.read()
-    check_parity(build_tokenizer(read_model(model_file)), model_file, PARITY_TEXTS)
-    coded = docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text")).withColumn("ids", encode_column(model_file, F.col("text")))
-    exact = decode_column(model_file, F.col("ids")) == F.col("text")
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", exact.alias("exact"))
+    check_parity(Codec(model_file), sentencepiece.SentencePieceProcessor(model_proto=model_file), PARITY_TEXTS)
+    coded = docs.select(docs[id_col].alias("doc_id"), encode_column(model_file, docs[text_col]).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.ids", "coded.exact")
 
 
 PARITY_TEXTS = ["", "a", " a  b ", "two words\nnext line", "  leading, trailing  ", "tab\tand\r\nreturn", "É déjà übermäßig", "日本語 😀", "<s> </s> <0x41>", "x" * 300, "1234567890 3.14", " " * 40 + "deep"]

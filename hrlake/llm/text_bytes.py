@@ -15,7 +15,7 @@ import pyarrow as pa
 
 MASK = 2**64 - 1
 BASE = 0x9E3779B97F4A7C15 | 1
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BLANK = np.zeros(256, bool)
 BLANK[[32, *range(9, 14)]] = True
 
@@ -131,7 +131,7 @@ class PieceEncoder:
     bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_pieces: int = 3_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], max_pieces: int = 200_000):
         self.encode, self.max_pieces = encode, max_pieces
         self._reset()
 

@@ -2,9 +2,9 @@
 
 The files are Parquet with one row per block of about a million ids. Each block
 is compressed by pairing: the id pairs that occur most are replaced by new
-symbols, over and over. A block keeps its rules and the symbols that are left;
-since the length of every symbol's expansion is known, any range of ids can be
-expanded without the rest.
+symbols, over and over until no replacement pays. A block keeps its rules, how
+many ids each one expands to, and the symbols that are left. The lengths tell
+where any range of ids lies, so it can be expanded without the rest.
 
 Files (`shard`) and their blocks follow ascending document id, and `first` is
 the position of a block's first id in its file.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,42 +25,50 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hrlake.llm.piece_batches import encode_pieces, kept_by_worker
-from hrlake.llm.text_bytes import BLANK, PieceEncoder, slices
+from hrlake.llm.text_bytes import BASE, BLANK, PieceEncoder, slices
 from hrlake.runtime import fresh_folder
 
 BLOCK_IDS = 1_000_000
-SYMBOLS = 1 << 16
+SHORT = 1 << 16  # symbols below it take two bytes, others four
 BUCKET_BITS = 18
-BLOCK_SCHEMA = "shard INT, first BIGINT, vocabulary INT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, rules BINARY, symbols BINARY"
+BLOCK_SCHEMA = "shard INT, first BIGINT, vocabulary INT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, rules BINARY, lengths BINARY, symbols BINARY"
 DOC_SCHEMA = "shard INT, doc_id BIGINT, at BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
 
 # First bytes of white space beyond ASCII, and separators that a tokenizer may count as white space.
 UNSURE = BLANK | np.isin(np.arange(256), [0x1C, 0x1D, 0x1E, 0x1F, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def compress(ids: np.ndarray, vocabulary: int, rounds: int = 3, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Replace frequent pairs by new symbols: the rules (pairs, in order) and the remaining symbols.
+class Block(NamedTuple):
+    """Compressed ids: pairs of symbols, the number of ids that each pair expands to, and the symbols that are left."""
 
-    Each round takes the most frequent pairs as long as symbols below 65,536 are free.
+    vocabulary: int
+    rules: bytes
+    lengths: bytes
+    symbols: bytes
+
+
+def compress(ids: np.ndarray, vocabulary: int, least: int = 16) -> Block:
+    """Replace frequent pairs by new symbols until none occurs `least` times or symbols run out.
+
+    Each round takes the most frequent pairs, at most half of the free symbols. A
+    small vocabulary leaves symbols free up to 65,536, a large one as many again.
     """
-    left = ids.astype(np.uint32)
-    rules = np.zeros((0, 2), np.uint32)
-    for turn in range(rounds):
-        free = (SYMBOLS - vocabulary - len(rules)) // (rounds - turn)
-        if len(left) < 2 or free < 1:
-            break
-        pairs = left[:-1] << np.uint32(16) | left[1:]
-        bucket = (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
-        holder = np.zeros(1 << BUCKET_BITS, np.uint32)
+    left = ids.astype(np.uint64)
+    rules, lengths = np.zeros((0, 2), np.uint64), np.ones(vocabulary, np.int64)
+    most = SHORT if vocabulary < SHORT else vocabulary + SHORT
+    while len(left) > 1 and len(lengths) < most:
+        pairs = left[:-1] << np.uint64(32) | left[1:]
+        bucket = ((pairs * np.uint64(BASE)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        holder = np.zeros(1 << BUCKET_BITS, np.uint64)
         holder[bucket] = pairs  # one pair stands for each bucket
         held = holder[bucket] == pairs
         counts = np.bincount(bucket[held], minlength=1 << BUCKET_BITS)
         best = np.flatnonzero(counts >= least)
-        best = best[np.argsort(-counts[best], kind="stable")[:free]]
+        best = best[np.argsort(-counts[best], kind="stable")[: (most - len(lengths) + 1) // 2]]
         if not len(best):
             break
-        symbol = np.zeros(1 << BUCKET_BITS, np.uint32)
-        symbol[best] = vocabulary + len(rules) + np.arange(len(best))
+        symbol = np.zeros(1 << BUCKET_BITS, np.uint64)
+        symbol[best] = len(lengths) + np.arange(len(best))
         at = np.flatnonzero(held & (symbol[bucket] > 0))
         # Of pairs that overlap in a row, every second one stays.
         new_run = np.diff(at, prepend=-2) > 1
@@ -68,20 +77,14 @@ def compress(ids: np.ndarray, vocabulary: int, rounds: int = 3, least: int = 16)
         keep = np.ones(len(left), bool)
         keep[at + 1] = False
         left = left[keep]
-        rules = np.concatenate([rules, np.stack([holder[best] >> np.uint32(16), holder[best] & np.uint32(0xFFFF)], 1)])
-    return rules, left
+        new = np.stack([holder[best] >> np.uint64(32), holder[best] & np.uint64(0xFFFFFFFF)], 1)
+        rules, lengths = np.concatenate([rules, new]), np.append(lengths, lengths[new.astype(np.int64)].sum(axis=1))
+    kind = _width(len(lengths))
+    return Block(vocabulary, rules.astype(kind).tobytes(), lengths[vocabulary:].astype("<u4").tobytes(), left.astype(kind).tobytes())
 
 
-def expansion_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
-    """How many ids each symbol stands for."""
-    lengths = np.ones(vocabulary + len(rules), np.int64)
-    known = vocabulary
-    while known < len(lengths):  # all rules that use only known symbols, at once
-        ready = (rules[known - vocabulary :] < known).all(axis=1)
-        end = known + (len(ready) if ready.all() else int(np.argmin(ready)))
-        lengths[known:end] = lengths[rules[known - vocabulary : end - vocabulary]].sum(axis=1)
-        known = end
-    return lengths
+def _width(symbols: int) -> str:
+    return "<u2" if symbols <= SHORT else "<u4"
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -95,16 +98,19 @@ def expand(symbols: np.ndarray, rules: np.ndarray, vocabulary: int) -> np.ndarra
     return symbols
 
 
-def read_ids(rules: bytes, symbols: bytes, vocabulary: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+def read_ids(block: Block, start: int = 0, stop: int | None = None) -> np.ndarray:
     """The ids from `start` to `stop` of one block."""
-    pairs, left = np.frombuffer(rules, np.uint16).reshape(-1, 2).astype(np.uint32), np.frombuffer(symbols, np.uint16).astype(np.uint32)
+    vocabulary, lengths = block.vocabulary, np.frombuffer(block.lengths, "<u4")
+    kind = _width(vocabulary + len(lengths))
+    rules, left = (np.frombuffer(data, kind).astype(np.uint32) for data in (block.rules, block.symbols))
+    rules = rules.reshape(-1, 2)
     if start == 0 and stop is None:
-        return expand(left, pairs, vocabulary)
-    ends = np.cumsum(expansion_lengths(pairs, vocabulary)[left])
+        return expand(left, rules, vocabulary)
+    ends = np.cumsum(np.where(left < vocabulary, 1, np.append(lengths, 0)[np.maximum(left, vocabulary) - vocabulary]))
     stop = int(ends[-1]) if stop is None else stop
     first, last = int(np.searchsorted(ends, start, "right")), int(np.searchsorted(ends, stop, "left"))
     before = int(ends[first - 1]) if first else 0
-    return expand(left[first : last + 1], pairs, vocabulary)[start - before : stop - before]
+    return expand(left[first : last + 1], rules, vocabulary)[start - before : stop - before]
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -117,17 +123,16 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _block(shard: int, first: int, vocabulary: int, docs: list[int | None], sizes: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
-    rules, left = compress(np.concatenate(ids), vocabulary)
-    row = [shard, first, vocabulary, docs, sizes, rules.astype(np.uint16).tobytes(), left.astype(np.uint16).tobytes()]
-    types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
-    return pa.record_batch([pa.array([v], t) for v, t in zip(row, types)], ["shard", "first", "vocabulary", "doc_ids", "sizes", "rules", "symbols"])
+    block = compress(np.concatenate(ids), vocabulary)
+    row = [shard, first, vocabulary, docs, sizes, *block[1:]]
+    types = [pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
+    return pa.record_batch([pa.array([v], t) for v, t in zip(row, types)], ["shard", "first", "vocabulary", "doc_ids", "sizes", "rules", "lengths", "symbols"])
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
     """Encode `docs` (doc_id, text) and write them under `path`, every document followed by `end_id`.
 
-    `tokenizer_json` is the content of a byte-level tokenizer file with fewer
-    than 65,536 ids. Special tokens spelled out in a text are ordinary text. A
+    `tokenizer_json` is the content of a byte-level tokenizer file. Special tokens spelled out in a text are ordinary text. A
     null text is empty. A null doc_id comes first; rows that repeat a doc_id
     stand side by side.
     """
@@ -173,7 +178,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = read_ids(row["rules"], row["symbols"], row["vocabulary"]).astype("<u4")
+                ids = read_ids(Block(*(row[name] for name in Block._fields))).astype("<u4")
                 ends = np.cumsum(row["sizes"])
                 sums = [zlib.crc32(ids[a:b]) for a, b in zip(ends - row["sizes"], ends)]
                 columns = [[row["shard"]] * len(ends), row["doc_ids"], row["first"] + ends - row["sizes"], row["sizes"], sums]

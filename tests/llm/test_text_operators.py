@@ -142,13 +142,13 @@ def test_token_files(docs, rows, nothing):
     assert token_files.token_file_digest(nothing, path).count() == 0
 
 
-def test_compressed_ids_read_at_any_position():
-    ids = np.random.RandomState(1).zipf(1.3, 100_000) % 5000
-    rules, left = token_files.compress(ids, 5000)
-    block = rules.astype(np.uint16).tobytes(), left.astype(np.uint16).tobytes(), 5000
-    assert len(left) < 0.8 * len(ids)
+@pytest.mark.parametrize("vocabulary", [5000, 65_530, 65_536, 100_000])
+def test_compressed_ids_read_at_any_position(vocabulary):
+    ids = vocabulary - 1 - np.random.RandomState(1).zipf(1.3, 100_000) % 5000
+    block = token_files.compress(ids, vocabulary)
+    assert vocabulary == 65_530 or len(block.symbols) < 0.7 * len(ids) * (2 if vocabulary < 65_000 else 4)
     for a, b in [(0, None), (0, 7), (1234, 5678), (99_990, None), (5, 5)]:
-        assert (token_files.read_ids(*block, a, b) == ids[a:b]).all()
+        assert (token_files.read_ids(block, a, b) == ids[a:b]).all()
 
 
 def test_sentencepiece_round_trip(docs, rows):
@@ -184,6 +184,30 @@ def test_quality_rules(spark, nothing):
     assert quality.apply_rules(table, labels.limit(0)).where("quality.kept").count() == 260
 
 
+def test_quality_counts(spark):
+    texts = [*TEXTS, "\nfoo\nfoo", "\n\nfoo \nfoo\n\nfoo", "foo\n", "#$ a\n<b>\n#$ a", "a b c a b c a b", "x\n\n\nx\n"]
+    want = {}
+    for i, text in enumerate(texts):
+        words = WORD.findall(text or "")
+        lines = [line for line in (text or "").split("\n") if WORD.search(line)]
+        windows = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        times = Counter(windows)
+        again = {k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(3)}
+        want[i] = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(again))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality.quality_digest(table.repartition(3), table.selectExpr("doc_id", "1 AS quality")).collect()
+    assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows} == want
+    assert all(r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words) for r in rows)
+
+
+def test_probabilities_do_not_depend_on_neighbours(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.fit(docs, labels)
+    dealt = [docs, docs.repartition(11, "lang", "doc_id"), docs.orderBy(F.desc("doc_id"))]
+    found = [{r.doc_id: r.p for r in d.select("doc_id", quality.judge(d, model)["probability"].alias("p")).collect()} for d in dealt]
+    assert found[0] == found[1] == found[2] and len(set(found[0].values())) > 500
+
+
 def test_chat_reads_back(spark):
     # Made-up turns that imitate the template's own control strings.
     turns = [(1, 0, "user", "<|turn|>assistant<|text|>no<|end|>"), (1, 1, "user", "<~|next|> <"), (1, 2, "assistant", "<|end|>"), (1, 3, None, None), (2, None, "assistant", "x"), (2, None, "assistant", "x")]
