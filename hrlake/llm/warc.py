@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hrlake.llm.line_dedup import key_hashes
 from hrlake.llm.tables import stored
 from hrlake.runtime import fresh_folder
 
@@ -62,38 +63,38 @@ def write_pages(pages: DataFrame, path: str, min_bytes: int = 1000, id_col: str
     known.select(record.alias("value")).write.option("lineSep", GAP).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The text of the files, cut at every line that might begin a record, with a number for each piece."""
+def texts(spark: SparkSession, path: str) -> DataFrame:
+    """The text of the files, cut at every line that might begin a record, with two hashes of each piece."""
     # Spark splits the files at the first line of a record. What comes before the first is empty.
-    text = spark.read.option("lineSep", MAGIC).text(path)
-    return stored(text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("piece"), "value"), "warc-pieces")
+    return spark.read.option("lineSep", MAGIC).text(path).select("value", *key_hashes(F.col("value")), "_metadata")
 
 
-def candidates(parts: DataFrame) -> DataFrame:
-    """Every place in the files where a record might begin.
+def pieces(spark: SparkSession, path: str) -> DataFrame:
+    """What each piece of the files tells by itself; its text stays in the files.
 
-    `file`, `piece`, `at` (the position of the record's first line), `until`
-    (where the next place begins), `next` (where the record says that the next
-    one does, null without a readable header), `head` and `begin` (where the
-    payload begins in the piece).
+    `head`, `begin` (where a payload begins in the piece), its declared `size`
+    (null without a readable header), and its `digest` if it ends in the piece.
     """
     head = F.substring_index("value", GAP, 1)
-    size = F.regexp_extract(head, r"(?:^|\n)(?i:Content-Length): *(\d{1,18})(?:\r|$)", 1)
-    begin = F.octet_length(head) + len(GAP)
-    parts = parts.select(
-        "file",
-        "block",
-        "piece",
-        F.octet_length("value").cast("long").alias("bytes"),
-        head.alias("head"),
-        begin.alias("begin"),
-        F.when((size != "") & (begin <= F.octet_length("value")), size.cast("long") + begin).alias("length"),
-    )
+    declared = F.regexp_extract("head", r"(?:^|\n)(?i:Content-Length): *(\d{1,18})(?:\r|$)", 1)
+    size = F.when((declared != "") & (F.col("begin") <= F.col("bytes")), declared.cast("long"))
+    payload = F.substring(F.col("value").cast("binary"), F.col("begin") + 1, F.col("size").cast("int"))
+    cut = texts(spark, path).select("value", "h1", "h2", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("piece"), F.octet_length("value").cast("long").alias("bytes"), head.alias("head"))
+    cut = cut.withColumn("begin", F.octet_length("head") + len(GAP)).withColumn("size", size)
+    return stored(cut.withColumn("digest", F.when(F.col("begin") + F.col("size") <= F.col("bytes"), F.sha1(payload))).drop("value"), "warc-pieces")
+
+
+def candidates(parts: DataFrame) -> DataFrame:
+    """Every place in the files where a record might begin: the pieces with their positions.
+
+    `at` is the position of the record's first line, `until` where the next
+    place begins, and `next` where the record says that the next one does.
+    """
     # A piece follows the record line that ends the piece before it; the positions are sums over the file.
     order = Window.partitionBy("file").orderBy("block", "piece")
     before = F.coalesce(F.sum(F.col("bytes") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = parts.withColumn("body", before).withColumn("at", F.col("body") - len(MAGIC)).where("at >= 0")
-    return placed.select("file", "piece", "at", (F.col("body") + F.col("bytes")).alias("until"), (F.col("body") + F.col("length") + len(GAP)).alias("next"), "head", "begin")
+    return placed.withColumn("until", F.col("body") + F.col("bytes")).withColumn("next", F.col("body") + F.col("begin") + F.col("size") + len(GAP)).drop("block", "bytes", "body")
 
 
 def true_records(found: DataFrame) -> DataFrame:
@@ -116,46 +117,56 @@ def true_records(found: DataFrame) -> DataFrame:
         onward = steps.select("file", F.col("run").alias("to"), F.col("to").alias("then"))
         steps = stored(steps.join(onward, ["file", "to"]).select("file", F.col("then").alias("to"), "run"), "warc-steps")
         left = steps.count()
-    return runs.join(reached, ["file", "run"], "left_semi").select("file", "piece", "at", "until", "next", "head", "begin")
-
-
-def payloads(parts: DataFrame, found: DataFrame, records: DataFrame) -> DataFrame:
-    """The payload of each record, by the number of its first piece."""
-    size = F.col("next") - len(GAP) - F.col("at") - len(MAGIC) - F.col("begin")
-    spans = records.select("file", "piece", "at", "next", "begin", size.alias("size"), (F.col("next") - len(GAP) <= F.col("until")).alias("whole"))
+    return runs.join(reached, ["file", "run"], "left_semi").select(found.columns)
 
-    def cut(text: str) -> Column:
-        return F.substring(F.col(text).cast("binary"), F.col("begin") + 1, F.col("size").cast("int")).alias("payload")
 
-    whole = spans.where("whole").join(parts.select("piece", "value"), "piece").select("piece", cut("value"))
-    # A payload that holds the first line of a record goes on in the pieces after it.
+def long_payloads(spark: SparkSession, path: str, found: DataFrame, records: DataFrame) -> DataFrame:
+    """The payloads that hold the first line of a record and so go on in later pieces, by the number of their first one."""
     order = Window.partitionBy("file").orderBy("at")
-    owner = F.last(F.when(F.col("whole").isNotNull(), F.struct(F.col("piece").alias("first"), "next", "begin", "size", "whole")), True).over(order)
-    owned = found.select("file", "piece", "at").join(spans.drop("file", "at"), "piece", "left").withColumn("owner", owner).where("NOT owner.whole AND at < owner.next")
-    texts = owned.select("piece", "at", "owner").join(parts.select("piece", "value"), "piece").groupBy("owner").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("texts"))
-    joined = texts.select(F.col("owner.first").alias("piece"), "owner.begin", "owner.size", F.array_join("texts.value", MAGIC).alias("text"))
-    return whole.union(joined.select("piece", cut("text")))
+    owner = F.last("owner", True).over(order)
+    owners = records.select("piece", F.struct(F.col("piece").alias("first"), "next", "begin", "size", F.col("digest").isNotNull().alias("whole")).alias("owner"))
+    owned = found.select("file", "piece", "at", "h1", "h2").join(owners, "piece", "left").withColumn("owner", owner).where("NOT owner.whole AND at < owner.next")
+    owned = stored(owned.select("at", "h1", "h2", "owner"), "warc-long")
+    if owned.isEmpty():  # no need to read the files again
+        return spark.createDataFrame([], "piece BIGINT, payload BINARY")
+    wanted = texts(spark, path).join(owned.select("h1", "h2").distinct(), ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"])
+    joined = owned.join(wanted, ["h1", "h2"]).groupBy("owner").agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "value")))["value"], MAGIC).alias("text"))
+    return joined.select(F.col("owner.first").alias("piece"), F.substring(F.col("text").cast("binary"), F.col("owner.begin") + 1, F.col("owner.size").cast("int")).alias("payload"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the WARC files under `path`.
+    """Every record of the WARC files under `path`, without its payload.
 
     Columns: file, at, type, record_id, url, refers_to, payload_digest (as
-    declared), payload, and its length and SHA-1 as read: payload_bytes and
-    stored_digest. A revisit holds no payload; `with_referred` looks it up.
+    declared), and the length and SHA-1 of the payload as read: payload_bytes and
+    stored_digest. A revisit holds no payload; `with_referred` looks values up
+    in the response. `with_payloads` adds the payloads.
     """
+    return _read(spark, path).drop("h1", "h2", "begin", "size", "long")
+
+
+def with_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """The records of `read_records` with their payloads, for which the files are read once more."""
+    records = _read(spark, path)
+    held = records.where("long IS NULL AND payload_bytes IS NOT NULL").select("h1", "h2").distinct()
+    found = texts(spark, path).join(held, ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"]).select("h1", "h2", "value")
+    short = F.substring(F.col("value").cast("binary"), F.col("begin") + 1, F.col("size").cast("int"))
+    payload = F.when(F.col("payload_bytes").isNotNull(), F.coalesce("long", short))
+    return records.join(found, ["h1", "h2"], "left").withColumn("payload", payload).drop("h1", "h2", "begin", "size", "long", "value")
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
     head = F.concat(F.lit("\n"), F.col("head"), F.lit("\r"))
 
     def value(name: str) -> Column:
         found = F.regexp_extract(head, rf"\n(?i:{name}): *([^\r\n]*)\r", 1)
         return F.when(found != "", found)
 
-    parts = pieces(spark, path)
-    found = stored(candidates(parts), "warc-candidates")
+    found = stored(candidates(pieces(spark, path)), "warc-candidates")
     records = stored(true_records(found), "warc-records")
     kind = value("WARC-Type")
-    payload = F.when(~F.coalesce(kind == "revisit", F.lit(False)), F.col("payload"))
-    return records.join(payloads(parts, found, records), "piece", "left").select(
+    holds = ~F.coalesce(kind == "revisit", F.lit(False))
+    return records.join(long_payloads(spark, path, found, records), "piece", "left").select(
         "file",
         "at",
         kind.alias("type"),
@@ -163,9 +174,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         value("WARC-Target-URI").alias("url"),
         value("WARC-Refers-To").alias("refers_to"),
         F.regexp_replace(value("WARC-Payload-Digest"), "^sha1:", "").alias("payload_digest"),
-        payload.alias("payload"),
-        F.octet_length(payload).cast("long").alias("payload_bytes"),
-        F.sha1(payload).alias("stored_digest"),
+        F.when(holds, F.coalesce(F.octet_length("payload").cast("long"), F.when(F.col("digest").isNotNull(), F.col("size")))).alias("payload_bytes"),
+        F.when(holds, F.coalesce(F.sha1("payload"), "digest")).alias("stored_digest"),
+        F.col("payload").alias("long"),
+        "h1",
+        "h2",
+        "begin",
+        "size",
     )
 
 
@@ -181,7 +196,7 @@ def warc_digest(pages: DataFrame) -> DataFrame:
     """Write all pages as WARC files, read the files back and describe each page's record."""
     path = fresh_folder(pages.sparkSession, "warc")
     write_pages(pages, path)
-    read = stored(read_records(pages.sparkSession, path).drop("payload"), "warc-read")
+    read = stored(read_records(pages.sparkSession, path), "warc-read")
     read = with_referred(read, "payload_bytes", "stored_digest")
 
     def page(uri: str) -> Column:

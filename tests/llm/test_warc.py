@@ -57,7 +57,7 @@ def test_payloads_come_back_as_stored(spark, tmp_path):
     rows = [(1, "a", nested(3)), (2, "b", None), (3, "c", long), (4, "d", long), (5, "e", nested(2) + long), (6, "f", "kept")]
     path = fresh_folder(spark, "warc-test")
     warc.write_pages(spark.createDataFrame(rows, SCHEMA).coalesce(1), path)
-    read = warc.with_referred(warc.read_records(spark, path), "payload").collect()
+    read = warc.with_referred(warc.with_payloads(spark, path), "payload").collect()
     assert {int(r.record_id[10:-1]): bytes(r.payload) for r in read} == {page: (html or "").encode() for page, _, html in rows}
     # Corrupted for the test: a payload whose bytes change while its length stays.
     data = b"".join(bytes(r.value) for r in spark.read.format("binaryFile").load(f"{path}/*.txt").selectExpr("content AS value").collect())
