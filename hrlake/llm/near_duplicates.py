@@ -177,7 +177,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents whose id is the smallest of their component, with all columns."""
-    kept = link_documents(docs, id_col, text_col).where("doc_id = component_id").select("doc_id").distinct()
-    rows = packed(docs, doc=id_col, text=text_col).join(kept, F.col("doc") == F.col("doc_id"), "left_semi")
+    """The documents whose id is the smallest of their component, with all columns; rows without an id all stay."""
+    linked_ids = link_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
+    dropped = linked_ids.where("doc_id <> component_id").select("doc_id").distinct()
+    rows = packed(docs, doc=id_col, text=text_col).join(dropped, F.col("doc") == F.col("doc_id"), "left_anti")
     return unpacked(rows, docs, {id_col: "doc", text_col: "text"}, {})
