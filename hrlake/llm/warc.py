@@ -85,7 +85,7 @@ def pieces(spark: SparkSession, path: str) -> DataFrame:
 
 
 def candidates(parts: DataFrame) -> DataFrame:
-    """Every place in the files where a record might begin: the pieces with their positions.
+    """Every place in the files where a record might begin: file and piece with its positions.
 
     `at` is the position of the record's first line, `until` where the next
     place begins, and `next` where the record says that the next one does.
@@ -93,8 +93,8 @@ def candidates(parts: DataFrame) -> DataFrame:
     # A piece follows the record line that ends the piece before it; the positions are sums over the file.
     order = Window.partitionBy("file").orderBy("block", "piece")
     before = F.coalesce(F.sum(F.col("bytes") + len(MAGIC)).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = parts.withColumn("body", before).withColumn("at", F.col("body") - len(MAGIC)).where("at >= 0")
-    return placed.withColumn("until", F.col("body") + F.col("bytes")).withColumn("next", F.col("body") + F.col("begin") + F.col("size") + len(GAP)).drop("block", "bytes", "body")
+    placed = parts.select("file", "block", "piece", "bytes", "begin", "size").withColumn("body", before).withColumn("at", F.col("body") - len(MAGIC)).where("at >= 0")
+    return placed.withColumn("until", F.col("body") + F.col("bytes")).withColumn("next", F.col("body") + F.col("begin") + F.col("size") + len(GAP)).select("file", "piece", "at", "until", "next")
 
 
 def true_records(found: DataFrame) -> DataFrame:
@@ -120,13 +120,13 @@ def true_records(found: DataFrame) -> DataFrame:
     return runs.join(reached, ["file", "run"], "left_semi").select(found.columns)
 
 
-def long_payloads(spark: SparkSession, path: str, found: DataFrame, records: DataFrame) -> DataFrame:
+def long_payloads(spark: SparkSession, path: str, parts: DataFrame, found: DataFrame, records: DataFrame) -> DataFrame:
     """The payloads that hold the first line of a record and so go on in later pieces, by the number of their first one."""
     order = Window.partitionBy("file").orderBy("at")
     owner = F.last("owner", True).over(order)
     owners = records.select("piece", F.struct(F.col("piece").alias("first"), "next", "begin", "size", F.col("digest").isNotNull().alias("whole")).alias("owner"))
-    owned = found.select("file", "piece", "at", "h1", "h2").join(owners, "piece", "left").withColumn("owner", owner).where("NOT owner.whole AND at < owner.next")
-    owned = stored(owned.select("at", "h1", "h2", "owner"), "warc-long")
+    owned = found.select("file", "piece", "at").join(owners, "piece", "left").withColumn("owner", owner).where("NOT owner.whole AND at < owner.next")
+    owned = stored(owned.select("piece", "at", "owner").join(parts.select("piece", "h1", "h2"), "piece").drop("piece"), "warc-long")
     if owned.isEmpty():  # no need to read the files again
         return spark.createDataFrame([], "piece BIGINT, payload BINARY")
     wanted = texts(spark, path).join(owned.select("h1", "h2").distinct(), ["h1", "h2"], "left_semi").dropDuplicates(["h1", "h2"])
@@ -162,11 +162,13 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
         found = F.regexp_extract(head, rf"\n(?i:{name}): *([^\r\n]*)\r", 1)
         return F.when(found != "", found)
 
-    found = stored(candidates(pieces(spark, path)), "warc-candidates")
-    records = stored(true_records(found), "warc-records")
+    parts = pieces(spark, path)
+    found = stored(candidates(parts), "warc-candidates")
+    records = true_records(found).join(parts.select("piece", "h1", "h2", "head", "begin", "size", "digest"), "piece")
+    records = stored(records, "warc-records")
     kind = value("WARC-Type")
     holds = ~F.coalesce(kind == "revisit", F.lit(False))
-    return records.join(long_payloads(spark, path, found, records), "piece", "left").select(
+    return records.join(long_payloads(spark, path, parts, found, records), "piece", "left").select(
         "file",
         "at",
         kind.alias("type"),
