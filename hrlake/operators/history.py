@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrlake.functions.hire_time import hire_quarter, hire_time, hire_year
+from hrlake.functions.ranges import range_of
 from hrlake.operators.reports import DEFAULT_YEAR
-from hrlake.operators.uploads import rows_by_upload, upload_verdicts
+from hrlake.operators.uploads import EPOCH_NTZ, rows_by_upload, upload_verdicts
 from hrlake.schemas import LANDING_OBJECTS
 
+SPREAD = 32  # join keys over which the hires of one department are spread
+
 
 def delivered_uploads(records: DataFrame) -> DataFrame:
     """Loadable uploads with their `turn`: 1 for the first one delivered, then counting up.
@@ -95,3 +98,23 @@ def quarterly_report_restatements(records: DataFrame, year: int = DEFAULT_YEAR)
         .where("previous_hires <> hires")
     )
     return changed.join(turns.select("turn", "upload_id"), "turn").select("upload_id", *keys, "previous_hires", "hires")
+
+
+def hires_with_department_then(hires: DataFrame, records: DataFrame) -> DataFrame:
+    """Every distinct hire with the department's name on the list in force at the time of the hire.
+
+    A delivered departments list is in force until the next one. A hire pairs with
+    each name that the list has for its department. Hires without a listing stay,
+    with a NULL name: undated ones, those before the first list, and those whose
+    department is missing. Hires of a large department are joined in many tasks.
+    """
+    records = records.where(F.col("object") == "departments")
+    lists = delivered_uploads(records).groupBy(F.unix_micros("uploaded_at").alias("since")).agg(F.max("upload_id").alias("upload_id")).orderBy("since").collect()  # one row per list
+    hire_date = hire_time("datetime")
+    at = F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), F.col("hire_date"))
+    rows = hires.select(F.col("id").alias("hire_id"), hire_date.alias("hire_date"), F.col("department_id").alias("dept_id")).distinct()
+    in_force = F.get(F.array(*[F.lit(u).cast("long") for u in [None, *(r.upload_id for r in lists)]]), F.coalesce(range_of([r.since for r in lists], at), F.lit(0)))
+    rows = rows.withColumn("upload_id", in_force).withColumn("slot", F.pmod(F.xxhash64("hire_id"), F.lit(SPREAD)))
+    names = rows_by_upload(records, "departments").where(F.col("upload_id").isin(*[r.upload_id for r in lists])).distinct()
+    names = names.select("upload_id", F.col("id").alias("dept_id"), "department", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("slot"))
+    return rows.join(names, ["upload_id", "dept_id", "slot"], "left").select("hire_id", "hire_date", "dept_id", "department", "upload_id")

@@ -142,19 +142,21 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
     `total_hires` is the id's count for each of its names; `mean_hires` is its
     count in `year` times the number of its names.
     """
+    counts = _hires_per_id(hires, total_hires=F.count(F.lit(1)), in_year=_in_year(year))
+    return above_mean(counts, departments).orderBy(F.col("total_hires").desc(), "dept_id", F.col("department").asc_nulls_first())
+
+
+def above_mean(counts: DataFrame, departments: DataFrame) -> DataFrame:
+    """The department report, unordered, from each department id's total_hires and in_year."""
     names = _department_names(departments)
     listed = names.groupBy("dept_id").agg(F.count(F.lit(1)).alias("names"))
-    counts = _hires_per_id(hires, total_hires=F.count(F.lit(1)), in_year=_in_year(year)).where("in_year > 0")
     above = (
-        counts.join(listed, "dept_id")
+        counts.where("in_year > 0")
+        .join(listed, "dept_id")
         .withColumn("mean_hires", F.col("in_year") * F.col("names"))
         .where("total_hires > mean_hires")
     )
-    return (
-        above.join(names, "dept_id")
-        .select("dept_id", "department", "total_hires", "mean_hires")
-        .orderBy(F.col("total_hires").desc(), "dept_id", F.col("department").asc_nulls_first())
-    )
+    return above.join(names, "dept_id").select("dept_id", "department", "total_hires", "mean_hires")
 
 
 def department_yearly_hires(hires: DataFrame, departments: DataFrame) -> DataFrame:

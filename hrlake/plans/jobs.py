@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -254,3 +255,19 @@ def disaster_recovery(wh: Warehouse, day: str, year: int = reports.DEFAULT_YEAR)
         raise RuntimeError("restore failed: " + "; ".join(f"{o.table_name}: {o.error}" for o in failed))
     build_report(wh, "rdz_new_hires_qtr", year)
     return wh.table(wh.report_db, "rdz_new_hires_qtr")
+
+
+def changes_since_snapshot(wh: Warehouse, day: str) -> DataFrame:
+    """The records in which the landing tables differ from the snapshots of a day.
+
+    Equal rows pair one to one. One row per table and id with rows left over:
+    table_name, id, only_in_snapshot and only_in_table.
+    """
+    out = []
+    for obj in LANDING_FIELDS:
+        columns = landing_schema(obj).names
+        snap, one = avro.read_snapshot(wh.spark, wh.snapshot_root, avro.snapshot_name(obj, day)), F.lit(1).cast("long")
+        sides = snap.select(*columns, (-one).alias("n")).union(wh.landing(obj).select(*columns, one))
+        left = sides.groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+        out.append(left.groupBy(F.lit(obj).alias("table_name"), "id").agg(F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("only_in_snapshot"), F.sum(F.greatest("n", F.lit(0))).alias("only_in_table")))
+    return reduce(DataFrame.union, out)

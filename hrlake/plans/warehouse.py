@@ -22,6 +22,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hrlake.runtime import fresh_folder, run_id
 from hrlake.schemas import LANDING_FIELDS, required_check, struct_type
@@ -31,7 +32,7 @@ LANDING_DB = "sdz"
 REPORT_DB = "rdz"
 
 
-def _version() -> str:
+def new_version() -> str:
     return "v-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + run_id()
 
 
@@ -78,7 +79,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root.rstrip('/')}/{db}.db'")
 
     def _new_location(self, db: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{db}.db/{table}/{_version()}"
+        return f"{self.root.rstrip('/')}/{db}.db/{table}/{new_version()}"
 
     def exists(self, db: str, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{db}.{table}") or self._register(db, table)
@@ -187,6 +188,19 @@ class Warehouse:
         dropped by the optimizer under the repartition."""
         return self.replace_rows(db, table, df.repartitionByRange(*keys).sortWithinPartitions(*keys))
 
+    def write_clustered_two_ways(self, db: str, table: str, df: DataFrame, first: str, second: str, files: int = 80) -> str:
+        """Store `df` in `files` files so that a filter on either column alone skips most of them.
+
+        Rows are cut into slabs of equal size by `first`, a number, and each slab
+        into ranges of `second`. A value with very many rows is spread over slabs.
+        """
+        slabs = round(files**0.5)
+        share = F.xxhash64(*df.columns) / F.lit(2.0**64) + 0.5  # places the rows of one value
+        rank = F.col(first) + share
+        cuts = df.select(rank.alias("rank")).approxQuantile("rank", [i / slabs for i in range(1, slabs)], 0.01)
+        slab = sum((F.coalesce(rank >= F.lit(cut), F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+        return self.replace_rows(db, table, df.repartitionByRange(files, slab, second, share).sortWithinPartitions(first, second))
+
     # landing tables --------------------------------------------------------
 
     def landing(self, obj: str) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlake.operators import approx, bases, history, quality, reports, stamp, uploads
-from hrlake.plans import deliveries, jobs
+from hrlake.operators import approx, bases, discovery, history, quality, reports, stamp, uploads
+from hrlake.plans import deliveries, jobs, live_reports, merges
 from hrlake.plans.warehouse import Warehouse
 from hrlake.runtime import fresh_folder, run_id
 from hrlake.schemas import LANDING_FIELDS, LANDING_OBJECTS, landing_schema, required_check
@@ -198,6 +198,66 @@ def quarterly_report_restatements(spark: SparkSession, folder: str) -> DataFrame
     return history.quarterly_report_restatements(_records(spark, folder))
 
 
+def hires_with_department_then(spark: SparkSession, folder: str) -> DataFrame:
+    return history.hires_with_department_then(_hires(spark, folder), _records(spark, folder))
+
+
+def merge_uploads_into_landing_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all uploads in turn into empty landing tables and count the ids that each one changed."""
+    return merges.merge_uploads(merges.MergedTables(spark, fresh_folder(spark, "merged")), _records(spark, folder))
+
+
+def refresh_reports_from_changes(spark: SparkSession, folder: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
+    """Keep both reports current over all uploads in turn and count the report rows that each one changed."""
+    tables = merges.MergedTables(spark, fresh_folder(spark, "merged"))
+    return live_reports.refresh_reports(live_reports.LiveReports(Warehouse.fresh(spark), tables, year), _records(spark, folder))
+
+
+def rows_changed_since_snapshot(spark: SparkSession, folder: str, moment: str = "2021-12-31 00:00:00Z") -> DataFrame:
+    """Load what was delivered by a moment, back it up, load the latest uploads and list the records that differ."""
+    records, wh = _records(spark, folder), Warehouse.fresh(spark)
+    turns = history.delivered_uploads(records).withColumn("early", F.col("uploaded_at") <= F.lit(moment).cast("timestamp"))
+    latest = turns.groupBy("object").agg(F.max_by("upload_id", "turn").alias("last"), F.max_by(F.when(F.col("early"), F.col("upload_id")), F.when(F.col("early"), F.col("turn"))).alias("then"))
+    chosen = {r.object: r for r in latest.collect()}  # one row per object
+
+    def load(which: str) -> None:
+        for obj in LANDING_OBJECTS:
+            wh.create_if_absent(wh.landing_db, obj, LANDING_FIELDS[obj])
+            if obj in chosen and chosen[obj][which] is not None:
+                outcome = jobs.load_upload_records(wh, obj, records.where(F.col("upload_id") == chosen[obj][which]))
+                if not outcome.loaded:
+                    raise RuntimeError(f"{obj} did not load: {outcome.error}")
+
+    load("then")
+    day = moment[:10]
+    failed = [f"{o.table_name}: {o.error}" for o in jobs.backup_all(wh, day) if o.error]
+    if failed:
+        raise RuntimeError("backup failed for " + "; ".join(failed))
+    load("last")
+    return jobs.changes_since_snapshot(wh, day)
+
+
+def _all_tables(spark, folder):
+    return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in (*LANDING_OBJECTS, "upload_records", "upload_files")}
+
+
+def discovered_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return discovery.discovered_keys(_all_tables(spark, folder))
+
+
+def discovered_references(spark: SparkSession, folder: str) -> DataFrame:
+    return discovery.discovered_references(_all_tables(spark, folder))
+
+
+def hires_clustered_two_ways(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the hires by department and by hire time at once; describe every file."""
+    wh = Warehouse.fresh(spark)
+    path = wh.write_clustered_two_ways(wh.landing_db, "hires_two_ways", _hires(spark, folder), "department_id", "datetime")
+    least_and_most = [how(c).alias(f"{name}_{c}") for c in ("department_id", "datetime") for name, how in (("min", F.min), ("max", F.max))]
+    rows = spark.read.schema(landing_schema("hired_employees")).parquet(path)
+    return rows.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.count("*").alias("row_count"), *least_and_most)
+
+
 def upload_record_parse_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.parse_agreement(_records(spark, folder))
 
