@@ -3,10 +3,11 @@
 * `read_typed_csv`: headerless UTF-8 CSV bound by position to a declared
   schema. Quoted fields may hold commas, doubled quotes and line breaks; a
   byte-order mark and CR LF line ends are accepted. Any record that does not
-  fit (wrong field count, bad integer) fails the read. Spark's default CSV
-  escape is a backslash, which would corrupt `""`, so the escape is the quote;
-  `nullValue` is set to a character that never occurs, so a quoted empty
-  field stays an empty string while an unquoted empty field is NULL.
+  fit (wrong field count, bad integer, blank) fails the read.
+* `read_flagged_csv`: the same columns through Spark's own CSV reader, where
+  misfit records are flagged. Spark's default CSV escape is a backslash, which
+  would corrupt `""`, so the escape is the quote; `nullValue` is set to a
+  character that never occurs, so a quoted empty field stays an empty string.
 * `write_header_csv`: header CSV files with values written exactly (built
   with expressions: Spark's CSV writer neither quotes padded values without
   trimming them nor keeps line breaks intact with quoting turned off).
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hrlake.sources.csv_records import csv_records, typed_records
+
 # No field equals this text, so only unquoted empty fields are NULL.
 NO_NULL_TOKEN = "\u0001no value is written like this\u0001"
 
@@ -46,17 +49,13 @@ ONE_FILE_PER_TASK = {"lineSep": "\n", "maxRecordsPerFile": 0}
 _NEEDS_QUOTES = r'[,"\r\n]|^\s|\s$'
 
 
-def read_typed_csv(
-    spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, multi_line: bool = True
-) -> DataFrame:
-    """Headerless CSV bound by position to `schema`, failing on any misfit record.
+def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """Headerless CSV bound by position to `schema`, failing on any misfit record, blank ones included.
 
-    A multi-line CSV file cannot be split, so large uploads should arrive as
-    several files (or folders of parts); `multi_line=False` allows splitting
-    when values never hold line breaks.
+    Large files are read by many tasks. The files are cut into records at once;
+    records are checked when the result is used.
     """
-    reader = spark.read.schema(schema).options(**TYPED_READ_OPTIONS).option("multiLine", str(multi_line).lower())
-    return reader.csv(list(paths) if not isinstance(paths, str) else paths)
+    return typed_records(csv_records(spark, paths), schema)
 
 
 def read_flagged_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
