@@ -38,7 +38,8 @@ def write_pages(pages: DataFrame, path: str, min_bytes: int = 1000, id_col: str
     url = F.regexp_replace(F.coalesce(pages[url_col], F.lit("")), r"[\r\n]", " ")
     rows = pages.select(pages[id_col].cast("long").alias("page"), url.alias("url"), html.alias("html"), F.octet_length(html).cast("long").alias("bytes"), F.sha1(html.cast("binary")).alias("digest"))
     owners = rows.where(F.col("bytes") >= min_bytes).groupBy("digest", "bytes").agg(F.max("page").alias("owner"), F.count("*").alias("copies")).where("copies > 1")
-    known = rows.join(owners.drop("copies"), ["digest", "bytes"], "left")
+    # Once stored its size is known, so Spark joins it without moving the pages if it is small.
+    known = rows.join(stored(owners.drop("copies"), "warc-owners"), ["digest", "bytes"], "left")
     revisit = F.col("owner").isNotNull() & ~F.col("page").eqNullSafe(F.col("owner"))
 
     def line(name: str, value: Column) -> Column:
