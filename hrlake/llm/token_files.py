@@ -29,6 +29,8 @@ from hrlake.llm.text_bytes import BASE, BLANK, PieceEncoder, slices
 from hrlake.runtime import fresh_folder
 
 BLOCK_IDS = 1_000_000
+MAX_PIECES = 1_000_000  # words whose ids a worker keeps
+LEAST_GAIN = 0.02
 SHORT = 1 << 16  # symbols below it take two bytes, others four
 BUCKET_BITS = 18
 BLOCK_SCHEMA = "shard INT, first BIGINT, vocabulary INT, doc_ids ARRAY<BIGINT>, sizes ARRAY<BIGINT>, rules BINARY, lengths BINARY, symbols BINARY"
@@ -48,7 +50,9 @@ class Block(NamedTuple):
 
 
 def compress(ids: np.ndarray, vocabulary: int, least: int = 16) -> Block:
-    """Replace frequent pairs by new symbols until none occurs `least` times or symbols run out.
+    """Replace frequent pairs by new symbols until a round shortens the block by less than 2%.
+
+    A pair has to occur `least` times to pay for its rule.
 
     Each round takes the most frequent pairs, at most half of the free symbols. A
     small vocabulary leaves symbols free up to 65,536, a large one as many again.
@@ -56,7 +60,9 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = 16) -> Block:
     left = ids.astype(np.uint64)
     rules, lengths = np.zeros((0, 2), np.uint64), np.ones(vocabulary, np.int64)
     most = SHORT if vocabulary < SHORT else vocabulary + SHORT
-    while len(left) > 1 and len(lengths) < most:
+    size = np.inf
+    while len(left) > 1 and len(lengths) < most and len(left) < (1 - LEAST_GAIN) * size:
+        size = len(left)
         pairs = left[:-1] << np.uint64(32) | left[1:]
         bucket = ((pairs * np.uint64(BASE)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
         holder = np.zeros(1 << BUCKET_BITS, np.uint64)
@@ -143,7 +149,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
         def build() -> tuple[int, PieceEncoder]:
             tokenizer = Tokenizer.from_str(shared.value)
             tokenizer.encode_special_tokens = True
-            return tokenizer.get_vocab_size(), PieceEncoder(lambda pieces: encode_pieces(tokenizer, pieces))
+            return tokenizer.get_vocab_size(), PieceEncoder(lambda pieces: encode_pieces(tokenizer, pieces), MAX_PIECES)
 
         vocabulary, encoder = kept_by_worker(key, build)
         shard, first = TaskContext.get().partitionId(), 0
