@@ -29,7 +29,8 @@ from hrlake.llm.text_bytes import BASE, BLANK, PieceEncoder, slices
 from hrlake.runtime import fresh_folder
 
 BLOCK_IDS = 1_000_000
-MAX_PIECES = 1_000_000  # words whose ids a worker keeps
+MAX_PIECES = 3_000_000  # words whose ids a worker keeps
+SLICE_BYTES = 1 << 20
 LEAST_GAIN = 0.02
 SHORT = 1 << 16  # symbols below it take two bytes, others four
 BUCKET_BITS = 18
@@ -156,7 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, end_id: int, path: s
         ids, sizes, names = [], [], []
         for batch in batches:
             at = 0
-            for data, offsets in slices(batch.column(1)):
+            for data, offsets in slices(batch.column(1), SLICE_BYTES):
                 cuts = _cuts(data, offsets)
                 found, lengths = encoder(data, cuts) if len(cuts) > 1 else (np.zeros(0, np.uint16), np.zeros(0, np.int64))
                 ends = np.append(0, np.cumsum(lengths))[np.searchsorted(cuts, offsets)]
