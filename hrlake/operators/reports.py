@@ -218,3 +218,31 @@ def top_departments_in_year(
     return top.select(
         rank.cast("bigint").alias("rank"), "dept_id", F.col("mean_hires").alias("hires")
     ).orderBy("rank")
+
+
+def report_differences(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Why the two reports count different numbers of hires in `year`, per department name.
+
+    Both count more than the distinct (employee id, hire time) pairs in `hires`.
+    The quarterly report adds a hire for each further spelling of its name
+    (`extra_names`) and each further job title (`extra_jobs`). The department
+    report adds one for each further department id of that name (`extra_ids`).
+    """
+    rows = hire_details(_dated(hires), departments, jobs).where(hire_year("hire_date") == F.lit(year))
+    hire = ["department", "employee_id", "hire_date"]
+    spellings = rows.groupBy(*hire, "name").agg(F.count(F.lit(1)).alias("titles"))
+    people = spellings.groupBy(*hire).agg(F.count(F.lit(1)).alias("names"), F.sum("titles").alias("rows"))
+    quarterly = people.groupBy("department").agg(
+        F.count(F.lit(1)).alias("hires"), F.sum("names").alias("names"), F.sum("rows").alias("quarterly_hires")
+    )
+    per_id = _hires_per_id(_dated(hires), in_year=_in_year(year)).join(_department_names(departments), "dept_id")
+    per_name = per_id.groupBy("department").agg(F.sum("in_year").alias("department_hires"))
+    return quarterly.join(per_name, "department").select(
+        "department",
+        "hires",
+        (F.col("names") - F.col("hires")).alias("extra_names"),
+        (F.col("quarterly_hires") - F.col("names")).alias("extra_jobs"),
+        (F.col("department_hires") - F.col("hires")).alias("extra_ids"),
+        "quarterly_hires",
+        "department_hires",
+    )

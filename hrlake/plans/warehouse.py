@@ -152,6 +152,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(f"{db}.{table}")
         return path
 
+    def read_version(self, db: str, table: str, path: str) -> None:
+        """Let the table read another complete version with the same columns."""
+        self.spark.sql(f"ALTER TABLE {self.qualified(db, table)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{db}.{table}")
+
     def versions(self, db: str, table: str) -> dict[str, dt.datetime]:
         """Paths of a table's complete versions, oldest first, each with the time it was finished."""
         root = f"{self.root.rstrip('/')}/{db}.db"

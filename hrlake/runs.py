@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrlake.operators import approx, bases, discovery, history, quality, reports, stamp, uploads
-from hrlake.plans import deliveries, jobs, live_reports, merges
+from hrlake.operators import approx, bases, discovery, forecast, history, quality, reports, stamp, uploads
+from hrlake.plans import deliveries, erasure, jobs, live_reports, merges
 from hrlake.plans.warehouse import Warehouse
 from hrlake.runtime import fresh_folder, run_id
 from hrlake.schemas import LANDING_FIELDS, LANDING_OBJECTS, landing_schema, required_check
@@ -46,6 +46,14 @@ def departments_above_mean(spark: SparkSession, folder: str) -> DataFrame:
     return reports.departments_above_mean(_hires(spark, folder), _departments(spark, folder))
 
 
+def report_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_differences(_hires(spark, folder), _departments(spark, folder), _jobs(spark, folder))
+
+
+def department_hiring_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.department_hiring_forecast(_hires(spark, folder))
+
+
 def hire_dates(spark: SparkSession, folder: str) -> DataFrame:
     return bases.hire_dates(_hires(spark, folder))
 
@@ -267,6 +275,13 @@ def expire_landing_versions(spark: SparkSession, folder: str, keep: int = 1) ->
     return deliveries.load_and_expire(Warehouse.fresh(spark), _records(spark, folder), keep)
 
 
+def erase_employees_from_backups(spark: SparkSession, folder: str, before: str = erasure.RETENTION_DATE) -> DataFrame:
+    """Load every hires upload in turn with a daily snapshot, then erase employees last hired before a date everywhere."""
+    records, wh = _records(spark, folder), Warehouse.fresh(spark)
+    erasure.load_with_backups(wh, records)
+    return erasure.erase_employees(wh, erasure.employees_hired_before(records, before))
+
+
 def upload_file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every uploaded file into a folder per upload and describe each file."""
     records = _records(spark, folder)

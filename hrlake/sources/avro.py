@@ -87,9 +87,16 @@ def complete_versions(spark: SparkSession, root: str, name: str) -> dict[str, dt
     return found
 
 
-def rows_by_version(rows: DataFrame) -> dict[str, int]:
+def snapshot_names(spark: SparkSession, root: str, table: str) -> list[str]:
+    """The names of all snapshots of `table` under `root`, by day."""
+    folder, fs = _hadoop_fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()] if fs.exists(folder) else []
+    return sorted(name for name in names if re.fullmatch(re.escape(table) + r"-\d{4}-\d{2}-\d{2}", name))
+
+
+def rows_by_version(rows: DataFrame, file: str = "_metadata.file_path") -> dict[str, int]:
     """Rows per version folder of a scan over several versions; a version without rows is missing."""
-    version = F.regexp_extract("_metadata.file_path", r"([^/]+)/[^/]+$", 1)
+    version = F.regexp_extract(file, r"([^/]+)/[^/]+$", 1)
     return {r["version"]: r["count"] for r in rows.groupBy(version.alias("version")).count().collect()}
 
 
