@@ -42,7 +42,14 @@ class SortedRuns:
 
     def merged(self) -> DataFrame:
         """One row per key over all runs."""
-        return self._merged([path for level in self.levels for path in level])
+        return self._merged(self._paths())
+
+    def entries(self) -> DataFrame:
+        """The rows of all runs as they are."""
+        return self.spark.read.schema(self.schema).parquet(*self._paths()) if self._paths() else self._merged([])
+
+    def _paths(self) -> list[str]:
+        return [path for level in self.levels for path in level]
 
     def _merged(self, paths: list[str]) -> DataFrame:
         if not paths:

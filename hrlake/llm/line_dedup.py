@@ -1,11 +1,13 @@
 """Drop lines that many documents repeat, with a levelled index of line hashes.
 
-The index is a set of sorted runs. Every batch of documents adds one run with
-an entry per distinct line: its 128-bit hash, the number of documents that hold
-it and the largest document id among them. Once a level holds `fanout` runs,
-they are merged into one run of the next level, so the number of runs grows
-with the logarithm of the number of batches. Documents are cleaned by an
-anti-join of their lines with the merged runs.
+The index is a set of sorted runs with an entry per distinct line: its 128-bit
+hash, the number of documents that hold it and the largest document id among
+them. Every batch of documents is joined with the runs. Lines that no run holds
+yet become a run of their own. The others are counted in a second, much smaller
+family of runs, as most lines occur once. Once a level holds `fanout` runs, they
+are merged into one run of the next level, so the number of runs grows with the
+logarithm of the number of batches. At the end, the counts of both families
+together tell which lines of the documents are dropped.
 
 A line is compared by its key: ASCII white space is stripped at both ends and
 A-Z are lower-cased. Only keys of at least `min_chars` code points count.
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hrlake.llm.levels import SortedRuns, id_ranges
-from hrlake.llm.tables import packed, unpacked
+from hrlake.llm.tables import packed, stored, unpacked
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -40,22 +42,31 @@ def key_hashes(key: Column) -> list[Column]:
 
 
 class LineRuns:
-    """Levelled sorted runs of line hashes."""
+    """Levelled sorted runs of line hashes: `seen` holds every line once, `again` its later sightings."""
 
-    def __init__(self, spark: SparkSession, min_chars: int = 40, fanout: int = 4):
+    def __init__(self, spark: SparkSession, min_chars: int = 40, fanout: int = 3):
         self.min_chars = min_chars
-        self.runs = SortedRuns(spark, ["h1", "h2"], {"docs": "sum", "last_doc": "max"}, fanout)
+        self.seen, self.again = (SortedRuns(spark, ["h1", "h2"], {"docs": "sum", "last_doc": "max"}, fanout) for _ in range(2))
 
     def add(self, batch: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> None:
         """Add the lines of a batch of documents."""
         long_lines = F.filter(lines_of(batch[text_col]), lambda line: F.char_length(line) >= self.min_chars)
         keys = F.array_distinct(F.transform(long_lines, line_key))
         entries = batch.select(batch[id_col].alias("doc"), F.explode(keys).alias("key")).where(F.char_length("key") >= self.min_chars)
-        self.runs.add(entries.select("doc", *key_hashes(F.col("key"))).groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("last_doc")))
+        lines = entries.select("doc", *key_hashes(F.col("key"))).groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc").alias("last_doc"))
+        if not self.seen.written:
+            self.seen.add(lines)
+            return
+        # One join splits the batch, so its lines are hashed and moved once.
+        known = self.seen.entries().select("h1", "h2", F.lit(True).alias("known"))
+        lines = stored(lines.join(known, ["h1", "h2"], "left"), "line-batch")
+        self.seen.add(lines.where("known IS NULL").drop("known"))
+        self.again.add(lines.where("known").drop("known"))
 
     def repeated(self, min_docs: int) -> DataFrame:
         """Entries of lines that at least `min_docs` documents hold."""
-        return self.runs.merged().where(F.col("docs") >= min_docs)
+        sightings = self.seen.entries().union(self.again.entries())
+        return sightings.groupBy("h1", "h2").agg(F.sum("docs").alias("docs"), F.max("last_doc").alias("last_doc")).where(F.col("docs") >= min_docs)
 
     def clean(self, docs: DataFrame, min_docs: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Drop repeated lines from every document but the last that holds them.

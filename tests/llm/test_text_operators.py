@@ -63,6 +63,18 @@ def test_line_dedup(docs, rows, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_line_runs_hold_every_line_once(docs):
+    runs = line_dedup.LineRuns(docs.sparkSession, fanout=3)
+    for batch in line_dedup.id_ranges(docs, 5, "doc_id"):
+        runs.add(batch)
+    assert [len(level) for level in runs.seen.levels] == [2, 1]
+    lines = runs.seen.entries()
+    assert lines.count() == lines.select("h1", "h2").distinct().count() > 0
+    assert runs.again.entries().count() > 0
+    in_one_go = line_dedup.drop_repeated_lines(docs, batches=1).select("doc_id", "text", "n_dropped")
+    assert set(map(tuple, runs.clean(docs).select("doc_id", "text", "n_dropped").collect())) == set(map(tuple, in_one_go.collect()))
+
+
 def test_near_duplicates(docs, rows, nothing):
     sets = {}
     for doc, text, *_ in rows:
