@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +91,17 @@ def _message(exc: Exception) -> str:
     return (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500]
 
 
+def _rejected(wh: Warehouse, obj: str, exc: PySparkException) -> LoadOutcome:
+    """The outcome of an upload whose records don't fit; any other error is raised again.
+
+    All checks of records end in `raise_error`. A full disk, a lost executor or
+    a missing file says nothing about the upload, so it mustn't look like a bad one.
+    """
+    if exc.getCondition() != "USER_RAISED_EXCEPTION":
+        raise exc
+    return LoadOutcome(obj, False, wh.row_count(wh.landing_db, obj), _message(exc))
+
+
 def load_upload(wh: Warehouse, obj: str, paths: str | Sequence[str]) -> LoadOutcome:
     """Truncate-and-load one landing table from headerless CSV files.
 
@@ -103,8 +115,8 @@ def load_upload(wh: Warehouse, obj: str, paths: str | Sequence[str]) -> LoadOutc
     try:
         rows = required_check(read_typed_csv(wh.spark, paths, landing_schema(obj)), fields, obj)
         wh.replace_rows(wh.landing_db, obj, rows)
-    except Exception as exc:
-        return LoadOutcome(obj, False, wh.row_count(wh.landing_db, obj), _message(exc))
+    except PySparkException as exc:
+        return _rejected(wh, obj, exc)
     return LoadOutcome(obj, True, wh.row_count(wh.landing_db, obj))
 
 
@@ -123,14 +135,27 @@ def load_upload_records(wh: Warehouse, obj: str, records: DataFrame) -> LoadOutc
         checked = uploads.checked_records(records.withColumn("object", F.lit(obj)))
         rows = required_check(uploads.typed_rows(checked, obj, fail_on_problem=True), fields, obj)
         wh.replace_rows(wh.landing_db, obj, rows)
-    except Exception as exc:
-        return LoadOutcome(obj, False, wh.row_count(wh.landing_db, obj), _message(exc))
+    except PySparkException as exc:
+        return _rejected(wh, obj, exc)
     return LoadOutcome(obj, True, wh.row_count(wh.landing_db, obj))
 
 
 def load_all(wh: Warehouse, upload_paths: Mapping[str, str | Sequence[str]]) -> list[LoadOutcome]:
-    """Load every object's upload; objects succeed or fail independently."""
-    return [load_upload(wh, obj, paths) for obj, paths in upload_paths.items()]
+    """Load every object's upload; each is tried, whatever happened to the others.
+
+    An upload that doesn't fit is an outcome. Failures of the job itself are
+    raised together at the end.
+    """
+    outcomes, failures = [], []
+    for obj, paths in upload_paths.items():
+        try:
+            outcomes.append(load_upload(wh, obj, paths))
+        except Exception as exc:
+            exc.add_note(f"while loading {obj}")
+            failures.append(exc)
+    if failures:
+        raise ExceptionGroup("some loads could not run", failures)
+    return outcomes
 
 
 def backup_tables(
