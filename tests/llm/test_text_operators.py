@@ -7,6 +7,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -101,6 +102,12 @@ def test_source_mixing(docs, nothing):
     for source, (_, target) in sources.items():
         mine = [r for r in plan if r.source == source]
         assert abs(sum(r.size * r.copies for r in mine) - target) <= max(r.size for r in mine)
+        ends = sorted(((r.sent, r.size) for r in mine), key=lambda end: (end[0], -end[1]))  # empty texts follow the text that they share an end with
+        assert [end for end, _ in ends] == list(accumulate(size for _, size in ends))
+    # All sources merged by time and cut where the targets are reached, by brute force.
+    queue = sorted(((p * r.source_size + r.sent - r.size / 2) / r.target, i) for i, r in enumerate(plan) if r.source_size for p in range(3))
+    taken = Counter(i for time, i in queue if time <= 1)
+    assert [r.copies for r in plan] == [taken[i] for i in range(len(plan))]
     assert mixing.mix_sources(docs).count() == sum(r.copies for r in plan)
     assert sorted(map(str, plan)) == sorted(map(str, mixing.schedule(docs.repartition(5)).collect()))
     assert mixing.schedule(nothing).count() == 0
