@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hrlake.operators.reports import DEFAULT_YEAR
 from hrlake.plans.warehouse import Warehouse
-from hrlake.streaming.upload_stream import FILE_COUNTS_TABLE, UploadStream
+from hrlake.streaming.upload_stream import FILE_COUNTS_SCHEMA, FILE_COUNTS_TABLE, UploadStream
 
 
 class AnnouncedUploadStream(UploadStream):
@@ -54,9 +54,8 @@ class AnnouncedUploadStream(UploadStream):
 
     def _received(self) -> DataFrame:
         if self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
-            return self.wh.table(self.wh.landing_db, FILE_COUNTS_TABLE).drop("last_batch_id")
-        schema = "upload_id bigint, object string, uploaded_at timestamp, file_name string, records bigint, bad_records bigint"
-        return self.spark.createDataFrame([], schema)
+            return self.file_counts()
+        return self.spark.createDataFrame([], FILE_COUNTS_SCHEMA)
 
     def refresh(self) -> None:
         """Load each object's latest valid upload if its table doesn't hold it yet. One row per object decides."""

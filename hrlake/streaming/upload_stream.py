@@ -9,17 +9,19 @@ uploads, so copies count once and a record is never too late.
 Each micro-batch (in `foreachBatch`):
 
 1. appends its records, parsed and checked, to a staging folder partitioned
-   by upload_id (append-only; a batch replayed after a restart writes
-   identical rows, which readers collapse), and merges its per-file counts
-   into a file-count table of one row per file, which also records the last
-   batch merged so a replayed batch is not counted twice;
-2. recomputes the verdict of every upload from the file counts (a small
-   table, whatever the stream's age) and replaces the verdict table;
-3. for each object, finds the latest complete and loadable upload and, if it
+   by upload_id, and its records per file to a log partitioned by batch. Both
+   only grow; a batch replayed after a restart appends identical rows, which
+   readers collapse;
+2. for each object, finds the latest complete and loadable upload and, if it
    is not yet the table's source (kept as a table property), replaces that
    landing table with its rows read from its staging partition; then
    rebuilds the quarterly report.
 
+So a micro-batch writes no more than what arrived with it. Once in
+`SUM_EVERY` batches the log is summed up in a table of one row per file;
+readers add the log entries of later batches to it. Verdicts are computed from
+both when they are asked for.
+
 An upload is complete once a later upload has begun to arrive, or when the
 input is exhausted (`finish`). The stream's checkpoint and staging folder
 live under one state folder in shared storage and the tables in the
@@ -50,8 +52,10 @@ UPLOAD_RECORD_SCHEMA = T.StructType(
     ]
 )
 
-VERDICTS_TABLE = "upload_verdicts"
 FILE_COUNTS_TABLE = "upload_file_counts"
+FILE_KEYS = ["upload_id", "object", "uploaded_at", "file_name"]
+FILE_COUNTS_SCHEMA = "upload_id BIGINT, object STRING, uploaded_at TIMESTAMP, file_name STRING, records BIGINT, bad_records BIGINT"
+SUM_EVERY = 20
 SOURCE_PROPERTY = "hrlake.source_upload_id"
 REPORT = "rdz_new_hires_qtr"
 
@@ -78,6 +82,10 @@ class UploadStream:
     def staging(self) -> str:
         return f"{self.state}/staging"
 
+    @property
+    def count_log(self) -> str:
+        return f"{self.state}/file-counts"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.state}/checkpoint"
@@ -105,10 +113,10 @@ class UploadStream:
         )
         try:
             checked.write.mode("append").partitionBy("upload_id").parquet(self.staging)
-            batch_counts = checked.groupBy("upload_id", "object", "uploaded_at", "file_name").agg(
+            batch_counts = checked.groupBy(*FILE_KEYS).agg(
                 F.count(F.lit(1)).alias("records"), F.count("problem").alias("bad_records")
             )
-            self._merge_file_counts(batch_counts, batch_id)
+            self._add_file_counts(batch_counts, batch_id)
         finally:
             checked.unpersist()
         self.refresh()
@@ -127,34 +135,35 @@ class UploadStream:
         earlier = staged.where(F.col("batch_id") < batch_id).select("file_name", "record_no")
         return records.join(earlier, ["file_name", "record_no"], "left_anti")
 
-    def _merge_file_counts(self, batch_counts: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch's per-file counts to the file-count table, once.
+    def _add_file_counts(self, batch_counts: DataFrame, batch_id: int) -> None:
+        """Log one micro-batch's records per file, and sum the log up if that is due.
 
-        The table holds one row per file and the id of the last batch merged
-        into it, stored in its rows so that it changes together with the
-        counts. A batch replayed after a restart is already included and is
-        skipped, so nothing counts twice.
+        The table of sums also holds the id of the last batch in it, stored in
+        its rows so that both change together. A batch replayed after that is
+        already included, and readers skip its log entries.
         """
-        db = self.wh.landing_db
-        tagged = batch_counts.withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
-        if self.wh.exists(db, FILE_COUNTS_TABLE):
-            current = self.wh.table(db, FILE_COUNTS_TABLE)
-            last = current.agg(F.max("last_batch_id")).collect()[0][0]
-            if last is not None and batch_id <= last:
-                return
-            keys = ["upload_id", "object", "uploaded_at", "file_name"]
-            merged = (
-                current.unionByName(tagged)
-                .groupBy(*keys)
-                .agg(
-                    F.sum("records").cast("bigint").alias("records"),
-                    F.sum("bad_records").cast("bigint").alias("bad_records"),
-                )
-                .withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
-            )
-        else:
-            merged = tagged
-        self.wh.replace_rows(db, FILE_COUNTS_TABLE, merged)
+        tagged = batch_counts.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        tagged.write.mode("append").partitionBy("batch_id").parquet(self.count_log)
+        summed = self._summed_up_to()
+        if summed is None or batch_id - summed >= SUM_EVERY:
+            counts = self.file_counts().withColumn("last_batch_id", F.lit(batch_id).cast("bigint"))
+            self.wh.replace_rows(self.wh.landing_db, FILE_COUNTS_TABLE, counts)
+
+    def _summed_up_to(self) -> int | None:
+        """The last batch in the table of sums; -1 if no record had come by then, None before the first batch."""
+        if not self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
+            return None
+        row = self.wh.table(self.wh.landing_db, FILE_COUNTS_TABLE).select("last_batch_id").first()
+        return row[0] if row else -1
+
+    def file_counts(self) -> DataFrame:
+        """Records and bad records of every file seen, one row per file."""
+        summed = self._summed_up_to()
+        log = self.spark.read.schema(f"{FILE_COUNTS_SCHEMA}, batch_id BIGINT").parquet(self.count_log)
+        counts = log.where(F.col("batch_id") > (-1 if summed is None else summed)).distinct().drop("batch_id")
+        if summed is not None:
+            counts = counts.unionByName(self.wh.table(self.wh.landing_db, FILE_COUNTS_TABLE).drop("last_batch_id"))
+        return counts.groupBy(*FILE_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("records", "bad_records")])
 
     def finish(self) -> None:
         """The input is exhausted: every upload seen is complete."""
@@ -165,9 +174,9 @@ class UploadStream:
 
     def verdicts(self) -> DataFrame:
         """Current verdict of every upload seen: files, records, bad records, loadable."""
-        per_file = self.wh.table(self.wh.landing_db, FILE_COUNTS_TABLE)
         return (
-            per_file.groupBy("upload_id")
+            self.file_counts()
+            .groupBy("upload_id")
             .agg(
                 F.min("object").alias("object"),
                 F.min("uploaded_at").alias("uploaded_at"),
@@ -178,9 +187,6 @@ class UploadStream:
             .withColumn("loadable", F.col("bad_records") == 0)
         )
 
-    def verdict_table(self) -> DataFrame:
-        return self.wh.table(self.wh.landing_db, VERDICTS_TABLE)
-
     def _source(self, db: str, table: str) -> str | None:
         """What a table was last built from, kept as a table property."""
         if not self.wh.exists(db, table):
@@ -197,21 +203,19 @@ class UploadStream:
     def refresh(self) -> None:
         if not self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
             return
-        self.wh.replace_rows(self.wh.landing_db, VERDICTS_TABLE, self.verdicts())
-        # One row per upload: what the decisions below need.
-        verdicts = (
-            self.verdict_table().select("upload_id", "object", "uploaded_at", "records", "loadable").collect()
-        )
-        latest_at = max(v["uploaded_at"] for v in verdicts)
+        verdicts = self.verdicts().persist()
+        try:
+            complete = F.col("loadable")
+            if not self._finishing:
+                complete &= F.col("uploaded_at") < verdicts.agg(F.max("uploaded_at")).first()[0]
+            newest = F.max_by(F.struct("upload_id", "records"), F.struct("uploaded_at", "upload_id"))
+            ready = verdicts.where(complete).groupBy("object").agg(newest.alias("newest")).collect()  # one row per object
+        finally:
+            verdicts.unpersist()
+        found = {row["object"]: row["newest"] for row in ready}
         for obj in LANDING_OBJECTS:
-            ready = [
-                v
-                for v in verdicts
-                if v["object"] == obj and v["loadable"] and (self._finishing or v["uploaded_at"] < latest_at)
-            ]
-            if ready:
-                best = max(ready, key=lambda v: (v["uploaded_at"], v["upload_id"]))
-                self.load(obj, best["upload_id"], best["records"])
+            if obj in found:
+                self.load(obj, found[obj]["upload_id"], found[obj]["records"])
         self.rebuild_report()
 
     def load(self, obj: str, upload_id: int, records: int) -> None:

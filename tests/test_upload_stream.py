@@ -13,6 +13,7 @@ from hrlake.operators import reports, uploads
 from hrlake.plans import jobs
 from hrlake.plans.warehouse import Warehouse
 from hrlake.runtime import fresh_folder, run_id
+from hrlake.streaming import upload_stream
 from hrlake.streaming.upload_stream import UploadStream, upload_record_stream
 from tests.helpers import rows_of
 
@@ -49,7 +50,7 @@ def all_records(spark):
 def final_state(proc):
     wh = proc.wh
     return (
-        sorted(rows_of(proc.verdict_table())),
+        sorted(rows_of(proc.verdicts())),
         sorted(rows_of(wh.landing("hired_employees")), key=repr),
         sorted(rows_of(wh.table(wh.report_db, "rdz_new_hires_qtr")), key=repr),
     )
@@ -97,27 +98,29 @@ class Crash(RuntimeError):
     pass
 
 
-def test_stream_survives_crashes_inside_a_batch(spark):
+@pytest.mark.parametrize("sum_every", [2, 20])
+def test_stream_survives_crashes_inside_a_batch(spark, monkeypatch, sum_every):
+    monkeypatch.setattr(upload_stream, "SUM_EVERY", sum_every)
     zone = fresh_folder(spark, "arrivals")
     state = fresh_folder(spark, "stream-state")
     wh = Warehouse.fresh(spark)
     write_arrivals(spark, zone, list(enumerate(ARRIVALS)))
 
-    class CrashBeforeMerge(UploadStream):
-        def _merge_file_counts(self, batch_counts, batch_id):
+    class CrashBeforeCounts(UploadStream):
+        def _add_file_counts(self, batch_counts, batch_id):
             if batch_id == 2:
                 raise Crash("stopped after the staging append")
-            super()._merge_file_counts(batch_counts, batch_id)
+            super()._add_file_counts(batch_counts, batch_id)
 
-    class CrashAfterMerge(UploadStream):
+    class CrashAfterCounts(UploadStream):
         def refresh(self):
             if self.wh.exists(self.wh.landing_db, "upload_file_counts"):
-                last = self.wh.table(self.wh.landing_db, "upload_file_counts").agg({"last_batch_id": "max"}).collect()[0][0]
+                last = self.spark.read.parquet(self.count_log).agg({"batch_id": "max"}).collect()[0][0]
                 if last == 3 and not self._finishing:
-                    raise Crash("stopped after merging the counts")
+                    raise Crash("stopped after logging the counts")
             super().refresh()
 
-    for cls in (CrashBeforeMerge, CrashAfterMerge):
+    for cls in (CrashBeforeCounts, CrashAfterCounts):
         query = cls(wh, state).start(upload_record_stream(spark, zone, max_files_per_trigger=1))
         try:
             query.awaitTermination()
@@ -150,7 +153,7 @@ def test_late_record_and_a_stop_before_the_report(spark, monkeypatch):
             UploadStream(wh, state).process_batch(late, 3)
     restarted = UploadStream(wh, state)
     restarted.process_batch(late, 3)
-    assert {r.upload_id: r.records for r in restarted.verdict_table().collect()}[31] == 2
+    assert {r.upload_id: r.records for r in restarted.verdicts().collect()}[31] == 2
     assert sorted(r.id for r in wh.landing("hired_employees").collect()) == [1, 2]
     # The first job has a name, the second none.
     assert {(r.department, r.job) for r in wh.table(wh.report_db, "rdz_new_hires_qtr").collect()} == {("Sales", "Analyst"), ("Sales", None)}
