@@ -40,9 +40,11 @@ def hire_record_history(records: DataFrame) -> DataFrame:
     rows = rows_by_upload(records, "hired_employees")
     cols = [c for c in rows.columns if c != "upload_id"]
     held = rows.join(turns.select("upload_id", "turn"), "upload_id").groupBy(*cols).agg(F.collect_set("turn").alias("turns"))
-    # A run starts where the turn before is missing and ends before the next missing one.
-    first = F.array_sort(F.filter("turns", lambda t: ~F.array_contains("turns", t - 1)))
-    after = F.array_sort(F.filter(F.transform("turns", lambda t: t + 1), lambda t: ~F.array_contains("turns", t)))
+    # In sorted order, a run starts after a gap and ends before one.
+    held = held.withColumn("turns", F.array_sort("turns"))
+    first = F.filter("turns", lambda t, i: F.coalesce(F.get("turns", i - 1), F.lit(-1)) != t - 1)
+    last = F.filter("turns", lambda t, i: F.coalesce(F.get("turns", i + 1), F.lit(-1)) != t + 1)
+    after = F.transform(last, lambda t: t + 1)
     runs = held.select(*cols, F.explode(F.arrays_zip(first.alias("first"), after.alias("after"))).alias("run"))
     runs = runs.select(*cols, F.col("run.first").alias("first"), F.col("run.after").alias("after"))
     starts = turns.select(F.col("turn").alias("first"), F.col("uploaded_at").alias("valid_from"))
