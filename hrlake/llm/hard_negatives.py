@@ -13,6 +13,7 @@ reader holds an anchor's open windows and nothing else of it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +100,7 @@ def in_order(scores: DataFrame, read: Callable[[Iterator[tuple]], Iterator[tuple
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = read(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         names = [part.split()[0] for part in schema.split(", ")]
-        while held := [row for row, _ in zip(rows, range(10_000))]:
+        while held := list(islice(rows, 10_000)):
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*held)], names)
 
     return scores.repartition("anchor").sortWithinPartitions("anchor", F.desc("score"), F.desc("positive"), "id").mapInArrow(run, schema)

@@ -104,3 +104,9 @@ def test_products_of_large_numbers_are_exact():
     for most in (100, 2**20, 2**24):
         a, b = np.full((1, 3), most), np.array([[most, -most, 1]])
         assert int(hard_negatives.products(a, b)[0, 0]) == most
+
+
+def test_long_results_keep_every_row(spark):
+    scores = spark.range(25_000).selectExpr("7L AS anchor", "id % 100 AS score", "id", "0 AS positive")
+    kept = hard_negatives.in_order(scores, lambda rows: (row[:3] for row in rows), hard_negatives.SCORES)
+    assert kept.agg(F.count("id"), F.count_distinct("id")).first() == (25_000, 25_000)
