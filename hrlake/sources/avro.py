@@ -96,8 +96,9 @@ def snapshot_names(spark: SparkSession, root: str, table: str) -> list[str]:
 
 def rows_by_version(rows: DataFrame, file: str = "_metadata.file_path") -> dict[str, int]:
     """Rows per version folder of a scan over several versions; a version without rows is missing."""
-    version = F.regexp_extract(file, r"([^/]+)/[^/]+$", 1)
-    return {r["version"]: r["count"] for r in rows.groupBy(version.alias("version")).count().collect()}
+    files = rows.groupBy(F.col(file).alias("file")).count()  # so that a path is taken apart once a file, not once a row
+    version = F.element_at(F.split("file", "/"), -2)
+    return {r["version"]: r["rows"] for r in files.groupBy(version.alias("version")).agg(F.sum("count").alias("rows")).collect()}
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
