@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from hrlake import runs
+from hrlake.operators import discovery
 from hrlake.operators.discovery import discovered_keys, discovered_references
 from hrlake.operators.history import hires_with_department_then
 from hrlake.plans import jobs
@@ -40,6 +41,16 @@ def test_references_count_broken_rows(spark):
     assert {tuple(r) for r in got if r.to_table == "towns"} == {("trips", "town", "towns", "id", 201, 0), ("trips", "far", "towns", "id", 200, 30), ("trips", "label", "towns", "name", 201, 0)}
 
 
+def test_columns_with_too_many_values_are_not_compared(spark, monkeypatch):
+    compared, broken_rows = [], discovery._broken_rows
+    monkeypatch.setattr(discovery, "_broken_rows", lambda tables, columns, pairs: compared.extend((columns[a][1], columns[b][1]) for a, b in pairs) or broken_rows(tables, columns, pairs))
+    towns = spark.range(50).withColumnRenamed("id", "town")
+    trips = spark.range(5_000).selectExpr("id", "id % 50 AS start")
+    got = discovered_references({"towns": towns, "trips": trips}).collect()
+    assert sorted(compared) == [("start", "town"), ("town", "id")]  # not trips.id, which has 4,950 values too many
+    assert {tuple(r) for r in got} == {("trips", "start", "towns", "town", 5_000, 0), ("towns", "town", "trips", "id", 50, 0)}
+
+
 def test_departments_are_named_as_of_the_hire(spark):
     lists = [(11, 1, ["1,Sales", "2,"]), (12, 5, ["9,x,y"]), (13, 5, ["1,Old"]), (14, 5, ["1,Shop", "1,Store", '3,""']), (15, 9, ["1,Last"])]
     records = [(u, "departments", dt.datetime(2021, 1, day), f"{u}.csv", n, text) for u, day, texts in lists for n, text in enumerate(texts)]
