@@ -15,8 +15,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH = 14  # 2^14 registers: a standard error of 0.8%
-MARGIN = 0.08  # estimates are taken to be off by up to ten standard errors
+SKETCH = 17  # 2^17 registers: a standard error of 0.3%
+MARGIN = 0.03  # estimates are taken to be off by up to ten standard errors
 
 
 def _values(columns: tuple[str, ...]) -> list[Column]:
@@ -25,8 +25,8 @@ def _values(columns: tuple[str, ...]) -> list[Column]:
 
 
 def _digest(columns: tuple[str, ...]) -> tuple[Column, Column]:
-    """Two hashes of a row's values."""
-    return F.xxhash64(*_values(columns)).alias("h1"), F.xxhash64(F.lit(1), *_values(columns)).alias("h2")
+    """Two hashes of a row's values, 96 bits in all."""
+    return F.xxhash64(*_values(columns)).alias("h1"), F.hash(*_values(columns)).alias("h2")
 
 
 def _estimate(value: Column) -> Column:

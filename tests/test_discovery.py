@@ -34,6 +34,14 @@ def test_keys_equal_brute_force(spark):
         assert {(r.column_set, r.distinct_rows, r.extra_rows) for r in got} == {(",".join("abcd"[i] for i in k), len(distinct), e) for k, e in want}
 
 
+def test_only_likely_keys_are_counted(spark, monkeypatch):
+    counted, distinct_counts = [], discovery._distinct_counts
+    monkeypatch.setattr(discovery, "_distinct_counts", lambda table, sets: counted.extend(sets) or distinct_counts(table, sets))
+    table = spark.range(20_000).selectExpr("id % 200 AS a", "id div 200 AS b", "id % 18000 AS c")
+    assert discovery.keys_of(table) == {("a", "b"): (20_000, 0), ("b", "c"): (20_000, 0)}
+    assert set(counted) == {("a", "b", "c"), ("a", "b"), ("b", "c")}
+
+
 def test_references_count_broken_rows(spark):
     towns = spark.createDataFrame([(i, f"t{i}") for i in range(50)], "id long, name string")
     trips = spark.createDataFrame([(i % 20, i % 60 if i else None, "t1") for i in range(201)], "town long, far long, label string")
