@@ -3,7 +3,10 @@ scan, reports run without Python, and top-k avoids a full sort."""
 
 from __future__ import annotations
 
+import re
+
 from hrlake import runs
+from hrlake.operators import reports
 
 
 def plan_text(df) -> str:
@@ -42,3 +45,11 @@ def test_quarterly_report_aggregates_before_shuffling(spark, sf001):
     text = formatted(runs.hires_per_quarter(spark, sf001))
     assert text.count("HashAggregate") >= 4
     assert "BroadcastHashJoin" in text or "SortMergeJoin" in text
+
+
+def test_yearly_hires_are_spread_over_more_tasks_as_they_grow(spark, sf001, monkeypatch):
+    hires = spark.read.parquet(f"{sf001}/hired_employees.parquet").where("datetime IS NOT NULL").count()
+    monkeypatch.setattr(reports, "HIRES_PER_TASK", hires // 20)
+    text = plan_text(runs.department_yearly_hires(spark, sf001))
+    assert re.search(r"hashpartitioning\(hire_id.*, 2[01]\), REPARTITION_BY_NUM", text)
+    assert text.index("REPARTITION_BY_NUM") > text.rindex("keys=[hire_id")  # no copies are sought before the shuffle
