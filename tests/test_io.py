@@ -339,3 +339,9 @@ def test_command_line_builds_reports(spark, tmp_path, capsys):
     lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
     assert [json.loads(line)["report"] for line in lines] == ["rdz_new_hires_qtr", "rdz_total_hires_above_mean"]
     assert spark.table("rdz_cli_reports.rdz_new_hires_qtr").count() == len(EXPECTED_R1)
+
+
+def test_rows_are_counted_by_version_over_all_its_files(spark):
+    rows = spark.range(300).selectExpr("concat('file:/a b/t/v-', id % 3, '/part-', id % 7) AS file").where("file NOT LIKE '%v-2/%'")
+    assert avro.rows_by_version(rows, "file") == {"v-0": 100, "v-1": 100}
+    assert avro.rows_by_version(rows.limit(0), "file") == {}
