@@ -3,15 +3,16 @@ stream of upload records.
 
 Records arrive in delivery order; the records of one upload may come in any
 order and over several micro-batches, and rows captured twice arrive twice.
-Each micro-batch drops the records that earlier ones staged for the same
+Each micro-batch counts only records that no earlier one staged for the same
 uploads, so copies count once and a record is never too late.
 
 Each micro-batch (in `foreachBatch`):
 
 1. appends its records, parsed and checked, to a staging folder partitioned
-   by upload_id, and its records per file to a log partitioned by batch. Both
-   only grow; a batch replayed after a restart appends identical rows, which
-   readers collapse;
+   by upload_id, and its new records per file to a log partitioned by batch.
+   Records are staged where they lie, copies too, and only their keys are
+   shuffled to count them. Both folders only grow; a batch replayed after a
+   restart appends identical rows. Readers collapse all copies;
 2. for each object, finds the latest complete and loadable upload and, if it
    is not yet the table's source (kept as a table property), replaces that
    landing table with its rows read from its staging partition; then
@@ -55,6 +56,10 @@ UPLOAD_RECORD_SCHEMA = T.StructType(
 FILE_COUNTS_TABLE = "upload_file_counts"
 FILE_KEYS = ["upload_id", "object", "uploaded_at", "file_name"]
 FILE_COUNTS_SCHEMA = "upload_id BIGINT, object STRING, uploaded_at TIMESTAMP, file_name STRING, records BIGINT, bad_records BIGINT"
+STAGING_SCHEMA = (
+    "object STRING, uploaded_at TIMESTAMP, file_name STRING, record_no BIGINT, _vals ARRAY<STRING>, problem STRING, "
+    "batch_id BIGINT, upload_id BIGINT"
+)
 SUM_EVERY = 20
 SOURCE_PROPERTY = "hrlake.source_upload_id"
 REPORT = "rdz_new_hires_qtr"
@@ -105,35 +110,32 @@ class UploadStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         checked = (
-            with_fields(self._new_records(batch, batch_id))
+            with_fields(batch)
             .withColumn("problem", record_problem())
             .select("upload_id", "object", "uploaded_at", "file_name", "record_no", "_vals", "problem")
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .persist()
         )
-        try:
-            checked.write.mode("append").partitionBy("upload_id").parquet(self.staging)
-            batch_counts = checked.groupBy(*FILE_KEYS).agg(
-                F.count(F.lit(1)).alias("records"), F.count("problem").alias("bad_records")
-            )
-            self._add_file_counts(batch_counts, batch_id)
-        finally:
-            checked.unpersist()
+        checked.write.mode("append").partitionBy("upload_id").parquet(self.staging)
+        touched = [row[0] for row in batch.select("upload_id").distinct().collect()]
+        self._add_file_counts(self._new_record_counts(touched, batch_id), batch_id)
         self.refresh()
 
-    def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's records that no earlier batch staged, each once, however late they come.
+    def _new_record_counts(self, touched: list[int], batch_id: int) -> DataFrame:
+        """Per file, the records of a staged batch that no earlier batch staged, each once, however late they come.
 
-        Only the staged uploads that the batch touches are read. What the same
-        batch staged before a restart doesn't count as earlier.
+        Only the keys of the staged uploads that the batch touches are read. What
+        the same batch staged before a restart doesn't count as earlier.
         """
-        records = batch.dropDuplicates(["file_name", "record_no"])
-        if not self.wh.exists(self.wh.landing_db, FILE_COUNTS_TABLE):
-            return records
-        touched = [row[0] for row in batch.select("upload_id").distinct().collect()]
-        staged = self.spark.read.parquet(self.staging).where(F.col("upload_id").isin(touched))
-        earlier = staged.where(F.col("batch_id") < batch_id).select("file_name", "record_no")
-        return records.join(earlier, ["file_name", "record_no"], "left_anti")
+        staged = self.spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
+        staged = staged.where(F.coalesce(F.col("upload_id").isin(touched), F.lit(True)) & (F.col("batch_id") <= batch_id))
+        records = staged.groupBy(*FILE_KEYS, "record_no").agg(
+            F.min("batch_id").alias("first_batch"), F.max(F.col("problem").isNotNull()).alias("bad")
+        )
+        return (
+            records.where(F.col("first_batch") == batch_id)
+            .groupBy(*FILE_KEYS)
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if("bad").alias("bad_records"))
+        )
 
     def _add_file_counts(self, batch_counts: DataFrame, batch_id: int) -> None:
         """Log one micro-batch's records per file, and sum the log up if that is due.
@@ -227,7 +229,7 @@ class UploadStream:
         if self._source(self.wh.landing_db, obj) == source:
             return
         staged = (
-            self.spark.read.parquet(self.staging)
+            self.spark.read.schema(STAGING_SCHEMA).parquet(self.staging)
             .where(F.col("upload_id") == upload_id)
             .dropDuplicates(["file_name", "record_no"])
         )
