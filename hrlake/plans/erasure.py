@@ -25,25 +25,33 @@ HIRES = "hired_employees"
 RETENTION_DATE = "2020-10-01 00:00:00"
 
 
-def load_with_backups(wh: Warehouse, records: DataFrame) -> None:
-    """Load every loadable upload of hires in delivery order, each followed by a snapshot of its day."""
+def load_with_backups(wh: Warehouse, records: DataFrame) -> list[int]:
+    """Load every loadable upload of hires in delivery order, each followed by a snapshot of its day.
+
+    Returns the ids of these uploads.
+    """
     records = records.where(F.col("object") == HIRES)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("uploaded_at") / 86_400).cast("int"))  # in UTC
-    for upload in delivered_uploads(records).orderBy("turn").select("upload_id", day.alias("day")).collect():  # one row per upload
+    delivered = delivered_uploads(records).orderBy("turn").select("upload_id", day.alias("day")).collect()  # one row per upload
+    for upload in delivered:
         checked = checked_records(records.where(F.col("upload_id") == upload["upload_id"]))
         wh.put_landing(HIRES, typed_rows(checked, HIRES, fail_on_problem=True))
         wh.written.append(avro.write_snapshot(wh.landing(HIRES), wh.snapshot_root, avro.snapshot_name(HIRES, upload["day"])))
+    return [upload["upload_id"] for upload in delivered]
 
 
-def employees_hired_before(records: DataFrame, before: str = RETENTION_DATE) -> DataFrame:
+def employees_hired_before(records: DataFrame, before: str = RETENTION_DATE, loadable: list[int] | None = None) -> DataFrame:
     """Ids whose latest hire time in all loadable uploads is earlier than `before` (UTC).
 
     Ids without any hire time are left out. The records stay as they are, so a
-    rerun finds the same ids, however far an earlier run has come.
+    rerun finds the same ids, however far an earlier run has come. Give the ids
+    of the `loadable` uploads if they are known, or all records are checked for them.
     """
     records = records.where(F.col("object") == HIRES)
-    loadable = delivered_uploads(records).select("upload_id")
-    hires = rows_by_upload(records, HIRES).join(loadable, "upload_id")
+    if loadable is None:
+        hires = rows_by_upload(records, HIRES).join(delivered_uploads(records).select("upload_id"), "upload_id")
+    else:
+        hires = rows_by_upload(records.where(F.col("upload_id").isin(loadable)), HIRES)
     latest = hires.groupBy("id").agg(F.max(hire_time("datetime")).alias("latest"))
     return latest.where(F.col("latest") < F.lit(before).cast("timestamp_ntz")).select("id")
 

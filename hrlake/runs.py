@@ -278,8 +278,8 @@ def expire_landing_versions(spark: SparkSession, folder: str, keep: int = 1) ->
 def erase_employees_from_backups(spark: SparkSession, folder: str, before: str = erasure.RETENTION_DATE) -> DataFrame:
     """Load every hires upload in turn with a daily snapshot, then erase employees last hired before a date everywhere."""
     records, wh = _records(spark, folder), Warehouse.fresh(spark)
-    erasure.load_with_backups(wh, records)
-    return erasure.erase_employees(wh, erasure.employees_hired_before(records, before))
+    loaded = erasure.load_with_backups(wh, records)
+    return erasure.erase_employees(wh, erasure.employees_hired_before(records, before, loaded))
 
 
 def upload_file_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,14 @@ def test_only_employees_past_the_date_in_all_uploads_are_erased(records):
     assert [r.id for r in erasure.employees_hired_before(records).collect()] == [1]
 
 
+def test_known_loadable_uploads_are_not_checked_again(spark, records, monkeypatch):
+    loaded = erasure.load_with_backups(Warehouse.fresh(spark), records)
+    assert loaded == [31, 32, 33, 35]
+    monkeypatch.setattr(erasure, "delivered_uploads", None)
+    assert [r.id for r in erasure.employees_hired_before(records, loadable=loaded).collect()] == [1]
+    assert erasure.employees_hired_before(records, loadable=[]).count() == 0
+
+
 def test_no_stored_copy_keeps_an_erased_employee(loaded, records):
     assert erased(loaded, records) == {"hired_employees": (2, 2), DAY_1: (3, 2), DAY_2: (4, 3), DAY_4: (2, 2)}
     assert everything_stored(loaded) == CLEAN
